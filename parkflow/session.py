@@ -60,3 +60,23 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per session).
+
+    Zips the package into the shared checkpoint folder and adds it with ``addPyFile``,
+    as ``--py-files`` would at submit time.
+    """
+    import shutil
+
+    conf_key = "parkflow.shipped"
+    if spark.conf.get(conf_key, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = fresh_dir(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    archive = shutil.make_archive(os.path.join(local, "parkflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="parkflow")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(conf_key, "true")
