@@ -11,7 +11,9 @@ SELECT "partition", "offset",
        json_extract_string(txt, '$.location') AS location,
        json_extract_string(txt, '$.availableLots') AS availableLots,
        json_extract_string(txt, '$.lotType') AS lotType
-FROM (SELECT "partition", "offset", try(decode(value)) AS txt, value FROM feed_messages)
-WHERE value IS NULL
-   OR (txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT')
+FROM (SELECT "partition", "offset", value,
+             CASE WHEN json_valid(try(decode(value))) THEN
+               CASE WHEN json_type(try(decode(value))) = 'OBJECT' THEN try(decode(value)) END END AS txt
+      FROM feed_messages)
+WHERE value IS NULL OR txt IS NOT NULL
 ) WHERE lotType IS NOT NULL AND lotType <> 'Y'

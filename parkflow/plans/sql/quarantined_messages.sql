@@ -2,6 +2,4 @@
 SELECT "partition", "offset", value
 FROM feed_messages
 WHERE value IS NOT NULL
-  AND (try(decode(value)) IS NULL
-       OR NOT json_valid(try(decode(value)))
-       OR json_type(try(decode(value))) <> 'OBJECT')
+  AND coalesce(CASE WHEN json_valid(try(decode(value))) THEN json_type(try(decode(value))) END, '') <> 'OBJECT'

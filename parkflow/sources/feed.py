@@ -105,13 +105,27 @@ class _Settings:
 
 
 class FeedReader(DataSourceReader):
+    """One snapshot per endpoint, stamped with the ``poll_ts`` option (ISO text).
+
+    A replayed folder with a ``poll_ts.txt`` keeps its recorded time. Without either,
+    the time the reader was created is used, which differs between scans of the
+    same DataFrame; land the pages before reading them twice.
+    """
+
     def __init__(self, options: dict):
         self.s = _Settings(options)
-        self.poll_ts = _now()
+        stamp = options.get("poll_ts")
+        self.poll_ts = _dt.datetime.fromisoformat(stamp) if stamp else _now()
 
     def partitions(self):
-        return [StridePartition(f, e, self.poll_ts, i, self.s.stride)
-                for f, e in zip(self.s.feeds, self.s.endpoints) for i in range(self.s.stride)]
+        parts = []
+        for f, e in zip(self.s.feeds, self.s.endpoints):
+            folder = e[len("file://"):] if e.startswith("file://") else e
+            recorded = (not e.startswith(("http://", "https://"))
+                        and os.path.exists(os.path.join(folder, "poll_ts.txt")))
+            poll_ts = _poll_time(folder, 0, 0) if recorded else self.poll_ts
+            parts += [StridePartition(f, e, poll_ts, i, self.s.stride) for i in range(self.s.stride)]
+        return parts
 
     def read(self, partition):
         yield from _read_stride(partition, self.s.page_size, self.s.key, self.s.timeout, self.s.max_pages)
@@ -188,10 +202,12 @@ def register(spark: SparkSession) -> None:
 
 
 def scan_feed(spark: SparkSession, endpoints: list[str], feeds: list[str] | None = None,
-              page_size: int = 500, account_key: str | None = None, partitions_per_endpoint: int = 4) -> DataFrame:
-    """One snapshot of each endpoint as landed page rows."""
+              page_size: int = 500, account_key: str | None = None, partitions_per_endpoint: int = 4,
+              poll_ts: _dt.datetime | None = None) -> DataFrame:
+    """One snapshot of each endpoint as landed page rows, all stamped with one poll time."""
     register(spark)
-    reader = (spark.read.format(FORMAT).option("endpoints", "\n".join(endpoints))
+    stamp = (poll_ts or _now()).isoformat()
+    reader = (spark.read.format(FORMAT).option("endpoints", "\n".join(endpoints)).option("poll_ts", stamp)
               .option("page_size", page_size).option("partitions_per_endpoint", partitions_per_endpoint))
     if feeds:
         reader = reader.option("feeds", "\n".join(feeds))
