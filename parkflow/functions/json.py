@@ -4,26 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parkflow.schemas import READING_FIELDS, READING_SCHEMA
 
+CORRUPT = "_corrupt_record"
+CHECKED_READING_SCHEMA = T.StructType(READING_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(text) -> Column:
-    """True when the text is one JSON object, false for any other text, null for null."""
-    t = _col(text)
-    return F.when(t.isNotNull(), F.json_object_keys(t).isNotNull())
+def parse_payload(value) -> Column:
+    """The payload parsed once: the six reading fields plus ``_corrupt_record``, which is
+    set when the text is not one JSON object (the struct is null for empty text)."""
+    return F.from_json(_col(value).cast("string"), CHECKED_READING_SCHEMA,
+                       {"columnNameOfCorruptRecord": CORRUPT})
 
 
-def is_bad_payload(value) -> Column:
-    """A payload is bad when it is not null and not UTF-8 text of one JSON object."""
-    v = _col(value)
-    text = v.cast("string")
-    return v.isNotNull() & ~(F.coalesce(F.is_valid_utf8(text), F.lit(False))
-                             & F.coalesce(is_json_object(text), F.lit(False)))
+def is_bad_parsed(value, parsed) -> Column:
+    """Bad-message test from a value and its :func:`parse_payload` result."""
+    v, r = _col(value), _col(parsed)
+    return v.isNotNull() & (~F.coalesce(F.is_valid_utf8(v.cast("string")), F.lit(False))
+                            | r.isNull() | r[CORRUPT].isNotNull())
 
 
 def decode_payload(value) -> Column:

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from parkflow.session import fresh_dir
 
 
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose expressions are evaluated exactly once per row.
+
+    The optimizer may copy an aliased expression into every filter and projection that
+    uses it, and splits a JSON parse into one parse per extracted field. A generator's
+    output cannot be copied that way, so an expensive expression (a JSON parse of a
+    whole page or message) wrapped in a one-element ``inline`` runs once per row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in columns.items()]))))
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write a derived table to the shared checkpoint folder and read it back.
 

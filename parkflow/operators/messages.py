@@ -8,14 +8,13 @@ value decodes to six nulls, as does ``{}``.
 
 from __future__ import annotations
 
-from typing import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkflow.functions.json import decode_payload, encode_payload, is_bad_payload
+from parkflow.functions.json import encode_payload, is_bad_parsed, parse_payload
 from parkflow.functions.text import location_token
 from parkflow.functions.time import directory_key, parse_instant
+from parkflow.operators.common import compute_once
 from parkflow.schemas import HISTORY_COLUMNS, READING_FIELDS
 
 MESSAGE_ID = ("partition", "offset")
@@ -26,34 +25,36 @@ def encode_messages(readings: DataFrame) -> DataFrame:
     return readings.withColumn("key", F.lit(None).cast("binary")).withColumn("value", encode_payload())
 
 
-def _decoded(messages: DataFrame, keep: Iterable[str]) -> DataFrame:
-    r = decode_payload("value")
-    return messages.select(*keep, *[r[f].alias(f) for f in READING_FIELDS])
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Messages with ``_r`` (the payload parsed once) and ``_bad``."""
+    parsed = compute_once(messages, _r=parse_payload("value"))
+    return parsed.withColumn("_bad", is_bad_parsed("value", "_r"))
 
 
 def decode_messages(messages: DataFrame, on_error: str = "fail", keep=MESSAGE_ID) -> DataFrame:
     """Decode payloads into six text columns, keeping ``keep`` columns to identify them.
 
     ``on_error="fail"`` raises on the first bad message; ``"drop"`` leaves bad messages
-    out (use :func:`quarantine_messages` to keep them).
+    out (use :func:`quarantine_messages` to keep them). Each payload is parsed once.
     """
-    bad = is_bad_payload("value")
+    parsed = _parsed(messages)
+    bad = F.col("_bad")
     if on_error == "fail":
-        checked = messages.where(
+        checked = parsed.where(
             F.when(bad, F.raise_error(F.concat(F.lit("bad message at partition "),
                                                F.col("partition").cast("string"), F.lit(" offset "),
                                                F.col("offset").cast("string"))))
             .otherwise(F.lit(True)))
     elif on_error == "drop":
-        checked = messages.where(~bad)
+        checked = parsed.where(~bad)
     else:
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
-    return _decoded(checked, keep)
+    return checked.select(*keep, *[F.col("_r")[f].alias(f) for f in READING_FIELDS])
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """The bad messages, unchanged: partition, offset and value."""
-    return messages.where(is_bad_payload("value")).select("partition", "offset", "value")
+    return _parsed(messages).where(F.col("_bad")).select("partition", "offset", "value")
 
 
 def split_messages(messages: DataFrame, keep=MESSAGE_ID) -> tuple[DataFrame, DataFrame]:

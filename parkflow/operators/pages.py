@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkflow.functions.time import epoch_seconds, iso_utc_text, slot_epoch
-from parkflow.operators.common import materialize
+from parkflow.operators.common import compute_once, materialize
 from parkflow.schemas import ITEM_FIELDS, PAGE_BODY_SCHEMA
 
 POLL_KEY = ("feed", "poll_ts")
@@ -48,7 +48,7 @@ def _ends_poll(items: Column) -> Column:
 
 def poll_stops(pages: DataFrame) -> DataFrame:
     """Per poll, the smallest skip whose page is failed or empty (polls without one are absent)."""
-    return (pages.select(*POLL_KEY, "skip", page_items().alias("_items"))
+    return (compute_once(pages.select(*POLL_KEY, "skip", "body"), _items=page_items())
             .where(_ends_poll(F.col("_items")))
             .groupBy(*POLL_KEY).agg(F.min("skip").alias("_stop")))
 
@@ -98,8 +98,8 @@ def poll_slots(pages: DataFrame, minutes: int = 5) -> DataFrame:
 
 def page_summary(pages: DataFrame) -> DataFrame:
     """Per distinct page row: item count and whether it failed or is empty (bodies dropped)."""
-    items = page_items()
-    return (pages.select(*PAGE_COLUMNS).dropDuplicates()
+    items = F.col("_items")
+    return (compute_once(pages.select(*PAGE_COLUMNS).dropDuplicates(), _items=page_items())
             .select(*POLL_KEY, "skip",
                     F.coalesce(F.size(items), F.lit(0)).cast("long").alias("_n"),
                     items.isNull().alias("_failed"),
@@ -131,7 +131,7 @@ def failed_pages(pages: DataFrame) -> DataFrame:
     """
     reason = F.col("reason")
     rank = F.when(reason == "error", 0).when(reason == "malformed", 1).otherwise(2)
-    failed = (pages.select(*POLL_KEY, "skip", "status", "error", page_failure().alias("reason"))
+    failed = (compute_once(pages.select(*POLL_KEY, "skip", "status", "error", "body"), reason=page_failure())
               .where(F.col("reason").isNotNull())
               .withColumn("_rank", rank))
     best = failed.groupBy(*POLL_KEY, "skip").agg(

@@ -18,7 +18,7 @@ from parkflow.tables import read_table
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_pages", *P.PAGE_COLUMNS)
+    return read_table(spark, tables_dir, "feed_pages", *P.PAGE_COLUMNS, spread=True)
 
 
 def trimmed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

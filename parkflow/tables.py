@@ -7,6 +7,23 @@ need so that the scan reads only those (the plan shows them in ``ReadSchema``).
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
+def spread_small(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over all cores when its scan has fewer partitions than cores.
+
+    A small table stored as one Parquet row group scans as a single task, and every
+    row-heavy step after it (JSON parsing, joins with many matches) would run in that
+    one task. Large inputs already scan as many partitions and are left as they are,
+    so this adds no shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str, spread: bool = False) -> DataFrame:
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread_small(df) if spread else df

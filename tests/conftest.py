@@ -27,7 +27,8 @@ def spark():
     # A zone with a daylight-saving change inside the data's day, so results that
     # leaked the session zone would show.
     session = build_session("local[4]", shuffle_partitions=4,
-                            conf={"spark.sql.session.timeZone": "America/New_York"})
+                            conf={"spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+                                  "spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="parkflow-tests-"))
