@@ -69,9 +69,27 @@ def trim_pages(pages: DataFrame, measured: bool = True) -> DataFrame:
             .select(*pages.columns))
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """Identical landed page rows (a page landed twice) count once."""
-    return pages.dropDuplicates()
+def distinct_pages(pages: DataFrame, measured: bool = True) -> DataFrame:
+    """Identical landed page rows (a page landed twice) count once.
+
+    Only rows that have a copy are shuffled: copies are found on a narrow projection
+    (the page's columns with the body replaced by its SHA-256 digest), rows without a
+    copy pass through untouched, and the rows with copies are de-duplicated exactly on
+    all columns (so a digest collision can never merge two different pages). With
+    ``measured`` the table of copied pages is written first so the planner sizes it
+    before choosing between a broadcast and a shuffle join.
+    """
+    keys = [c for c in PAGE_COLUMNS if c != "body"]
+    digest = F.sha2(F.col("body"), 256)
+    tagged = pages.withColumn("_digest", digest)
+    copies = (tagged.groupBy(*keys, "_digest").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).drop("_n"))
+    if measured:
+        copies = materialize(copies, "page-copies")
+    on = [tagged[c].eqNullSafe(copies[c]) for c in keys + ["_digest"]]
+    single = tagged.join(copies, on, "left_anti")
+    repeated = tagged.join(copies, on, "left_semi").dropDuplicates()
+    return single.unionByName(repeated).select(*pages.columns)
 
 
 def unnest_pages(pages: DataFrame) -> DataFrame:
@@ -99,7 +117,7 @@ def poll_slots(pages: DataFrame, minutes: int = 5) -> DataFrame:
 def page_summary(pages: DataFrame) -> DataFrame:
     """Per distinct page row: item count and whether it failed or is empty (bodies dropped)."""
     items = F.col("_items")
-    return (compute_once(pages.select(*PAGE_COLUMNS).dropDuplicates(), _items=page_items())
+    return (compute_once(distinct_pages(pages.select(*PAGE_COLUMNS)), _items=page_items())
             .select(*POLL_KEY, "skip",
                     F.coalesce(F.size(items), F.lit(0)).cast("long").alias("_n"),
                     items.isNull().alias("_failed"),
@@ -141,5 +159,5 @@ def failed_pages(pages: DataFrame) -> DataFrame:
 
 def kept_items(pages: DataFrame, minutes: int = 5, measured: bool = True) -> DataFrame:
     """Items of a poll job: identical pages once, pages before each poll's stop, stamped."""
-    trimmed = trim_pages(distinct_pages(pages), measured=measured)
+    trimmed = distinct_pages(trim_pages(pages, measured=measured), measured=measured)
     return stamp_slot(unnest_pages(trimmed), minutes)
