@@ -87,3 +87,33 @@ def to_history(readings: DataFrame, types=("Y",), tz: str = "Asia/Singapore") ->
             .transform(split_location)
             .transform(partition_key, tz)
             .select(*HISTORY_COLUMNS))
+
+
+def message_lag(messages: DataFrame, late_minutes: int = 10) -> DataFrame:
+    """Per slot: how long after the slot its messages were appended, in seconds.
+
+    Bad messages and messages whose dt is not an instant are left out. ``n_late``
+    counts messages appended more than ``late_minutes`` after their slot; the median is
+    exact (the lag values of one slot are few distinct seconds).
+    """
+    readings = decode_messages(messages, on_error="drop", keep=("timestamp",))
+    lag = (F.unix_micros("timestamp") - F.unix_micros(F.try_to_timestamp("dt"))) / 1e6
+    timed = readings.select("dt", lag.alias("_lag")).where(F.col("_lag").isNotNull())
+    return timed.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.min("_lag").alias("min_lag_s"),
+        F.percentile("_lag", F.lit(0.5)).alias("median_lag_s"),
+        F.max("_lag").alias("max_lag_s"),
+        F.sum((F.col("_lag") > late_minutes * 60).cast("long")).alias("n_late"))
+
+
+def resent_messages(messages: DataFrame) -> DataFrame:
+    """Payloads that appear at more than one offset of a topic partition, with their copies.
+
+    A partial aggregation, so a payload resent millions of times travels as a few rows.
+    """
+    return (messages.where(F.col("value").isNotNull())
+            .groupBy("topic", "partition", "value")
+            .agg(F.count(F.lit(1)).alias("n_copies"), F.min("offset").alias("first_offset"),
+                 F.max("offset").alias("last_offset"))
+            .where(F.col("n_copies") > 1))

@@ -161,3 +161,30 @@ def kept_items(pages: DataFrame, minutes: int = 5, measured: bool = True) -> Dat
     """Items of a poll job: identical pages once, pages before each poll's stop, stamped."""
     trimmed = distinct_pages(trim_pages(pages, measured=measured), measured=measured)
     return stamp_slot(unnest_pages(trimmed), minutes)
+
+
+def slot_coverage(pages: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per slot of the covered span: polls landed, distinct pages, items fetched, any truncation.
+
+    The span runs from the first to the last polled slot; slots without a poll appear
+    with zero polls, so a missing poll shows as a gap. Two polls stamped with the same
+    slot (a late poll rounding onto the next one) show as two.
+    """
+    counts = poll_counts(pages)
+    slots = poll_slots(pages, minutes)
+    page_rows = (pages.select(*POLL_KEY, "skip").distinct()
+                 .groupBy(*POLL_KEY).agg(F.count(F.lit(1)).alias("_pages")))
+    per_poll = counts.join(slots, list(POLL_KEY)).join(page_rows, list(POLL_KEY))
+    per_slot = per_poll.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("n_polls"), F.sum("_pages").alias("n_pages"),
+        F.sum("fetched").alias("fetched"), F.max(F.col("truncated").cast("int")).alias("_trunc"))
+    step = minutes * 60
+    epoch = F.unix_seconds(F.to_timestamp("dt"))
+    bounds = per_slot.agg(F.min(epoch).alias("_lo"), F.max(epoch).alias("_hi"))
+    axis = bounds.select(F.explode(F.sequence("_lo", "_hi", F.lit(step))).alias("_s")).select(
+        iso_utc_text(F.col("_s")).alias("dt"))
+    return (axis.join(per_slot, "dt", "left")
+            .select("dt", F.coalesce("n_polls", F.lit(0)).cast("long").alias("n_polls"),
+                    F.coalesce("n_pages", F.lit(0)).cast("long").alias("n_pages"),
+                    F.coalesce("fetched", F.lit(0)).cast("long").alias("fetched"),
+                    F.coalesce(F.col("_trunc") == 1, F.lit(False)).alias("truncated")))

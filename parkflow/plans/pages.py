@@ -90,3 +90,8 @@ def poll_job_messages(spark: SparkSession, tables_dir: str, minutes: int = SLOT_
     items = P.kept_items(_pages(spark, tables_dir), minutes)
     return encode_messages(items.select("feed", "poll_ts", "dt", "id", "development", "location",
                                         "availableLots", "lotType")).drop("key")
+
+
+def coverage_by_slot(spark: SparkSession, tables_dir: str, minutes: int = SLOT_MINUTES) -> DataFrame:
+    """Polls, pages and items per slot of the covered span; gaps show missing polls."""
+    return P.slot_coverage(_pages(spark, tables_dir), minutes)
