@@ -19,15 +19,16 @@ def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[e.alias(n) for n, e in columns.items()]))))
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, scratch: str | None = None) -> DataFrame:
     """Write a derived table to the shared checkpoint folder and read it back.
 
     Used for small per-poll or per-slot tables that a large table is joined with: the
     written files give the planner a measured size, so it broadcasts the table only
     when it is below ``spark.sql.autoBroadcastJoinThreshold`` and falls back to a
     shuffle join beyond that. It also cuts the lineage, so a lost executor does not
-    recompute the aggregate.
+    recompute the aggregate. ``scratch`` puts the table in a folder the caller removes
+    when its job is done (one folder per streaming micro-batch, for example).
     """
-    path = fresh_dir(df.sparkSession, purpose)
+    path = f"{scratch}/{purpose}" if scratch else fresh_dir(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -53,7 +53,7 @@ def poll_stops(pages: DataFrame) -> DataFrame:
             .groupBy(*POLL_KEY).agg(F.min("skip").alias("_stop")))
 
 
-def trim_pages(pages: DataFrame, measured: bool = True) -> DataFrame:
+def trim_pages(pages: DataFrame, measured: bool = True, scratch: str | None = None) -> DataFrame:
     """Keep, per poll, only the pages before the first failed or empty page.
 
     The stop of each poll comes from a partial aggregation over a narrow projection,
@@ -63,13 +63,13 @@ def trim_pages(pages: DataFrame, measured: bool = True) -> DataFrame:
     """
     stops = poll_stops(pages)
     if measured:
-        stops = materialize(stops, "poll-stops")
+        stops = materialize(stops, "poll-stops", scratch)
     return (pages.join(stops, list(POLL_KEY), "left")
             .where(F.col("_stop").isNull() | (F.col("skip") < F.col("_stop")))
             .select(*pages.columns))
 
 
-def distinct_pages(pages: DataFrame, measured: bool = True) -> DataFrame:
+def distinct_pages(pages: DataFrame, measured: bool = True, scratch: str | None = None) -> DataFrame:
     """Identical landed page rows (a page landed twice) count once.
 
     Only rows that have a copy are shuffled: copies are found on a narrow projection
@@ -85,7 +85,7 @@ def distinct_pages(pages: DataFrame, measured: bool = True) -> DataFrame:
     copies = (tagged.groupBy(*keys, "_digest").agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > 1).drop("_n"))
     if measured:
-        copies = materialize(copies, "page-copies")
+        copies = materialize(copies, "page-copies", scratch)
     on = [tagged[c].eqNullSafe(copies[c]) for c in keys + ["_digest"]]
     single = tagged.join(copies, on, "left_anti")
     repeated = tagged.join(copies, on, "left_semi").dropDuplicates()
@@ -114,23 +114,23 @@ def poll_slots(pages: DataFrame, minutes: int = 5) -> DataFrame:
     return stamp_slot(pages.select(*POLL_KEY).distinct(), minutes).select(*POLL_KEY, "dt")
 
 
-def page_summary(pages: DataFrame) -> DataFrame:
+def page_summary(pages: DataFrame, scratch: str | None = None) -> DataFrame:
     """Per distinct page row: item count and whether it failed or is empty (bodies dropped)."""
     items = F.col("_items")
-    return (compute_once(distinct_pages(pages.select(*PAGE_COLUMNS)), _items=page_items())
+    return (compute_once(distinct_pages(pages.select(*PAGE_COLUMNS), scratch=scratch), _items=page_items())
             .select(*POLL_KEY, "skip",
                     F.coalesce(F.size(items), F.lit(0)).cast("long").alias("_n"),
                     items.isNull().alias("_failed"),
                     (F.size(items) == 0).alias("_empty")))
 
 
-def poll_counts(pages: DataFrame) -> DataFrame:
+def poll_counts(pages: DataFrame, scratch: str | None = None) -> DataFrame:
     """Per poll: items fetched before the stop, and whether a failed page cut it short.
 
     Identical page rows count once. Two aggregations over a narrow per-page table; no
     page body is shuffled after the duplicate removal.
     """
-    summary = page_summary(pages)
+    summary = page_summary(pages, scratch)
     stops = (summary.where(F.col("_failed") | F.col("_empty"))
              .groupBy(*POLL_KEY).agg(F.min("skip").alias("_stop")))
     joined = summary.join(stops, list(POLL_KEY), "left")
@@ -157,9 +157,9 @@ def failed_pages(pages: DataFrame) -> DataFrame:
     return best.select(*POLL_KEY, "skip", "_w.reason", "_w.status", "_w.error")
 
 
-def kept_items(pages: DataFrame, minutes: int = 5, measured: bool = True) -> DataFrame:
+def kept_items(pages: DataFrame, minutes: int = 5, measured: bool = True, scratch: str | None = None) -> DataFrame:
     """Items of a poll job: identical pages once, pages before each poll's stop, stamped."""
-    trimmed = distinct_pages(trim_pages(pages, measured=measured), measured=measured)
+    trimmed = distinct_pages(trim_pages(pages, measured, scratch), measured, scratch)
     return stamp_slot(unnest_pages(trimmed), minutes)
 
 

@@ -62,6 +62,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def remove_folder(path: str) -> None:
+    """Remove a folder made by this package in the same run (parts, per-batch tables)."""
+    from pyarrow import fs
+    if "://" in path or path.startswith("file:"):
+        filesystem, local = fs.FileSystem.from_uri(path)
+    else:
+        filesystem, local = fs.LocalFileSystem(), path
+    if filesystem.get_file_info(local).type != fs.FileType.NotFound:
+        filesystem.delete_dir(local)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per session).
 

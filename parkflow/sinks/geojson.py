@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parkflow.operators.geojson import COLLECTION_HEAD, COLLECTION_TAIL
 from parkflow.schemas import FEATURE_SCHEMA
+from parkflow.session import remove_folder
 
 
 def _assemble(parts_dir: str, target: str, head: str = COLLECTION_HEAD, tail: str = COLLECTION_TAIL):
@@ -60,7 +61,6 @@ def _assemble(parts_dir: str, target: str, head: str = COLLECTION_HEAD, tail: st
                         n += 1
             out.write(b"\n" + tail.encode())
         filesystem.move(staging, target_path)
-        filesystem.delete_dir(parts_path)
         for _ in batches:
             pass
         yield _pd.DataFrame({"n_features": [n]})
@@ -70,14 +70,16 @@ def _assemble(parts_dir: str, target: str, head: str = COLLECTION_HEAD, tail: st
 def publish_geojson(features: DataFrame, path: str, feature: str = "feature") -> int:
     """Replace the document at ``path`` with a FeatureCollection of ``feature`` texts.
 
-    Returns the number of features published. The parts folder is created and removed
-    by this call; readers opening ``path`` see the old or the new document.
+    Returns the number of features published. The parts folder is created by this call
+    and removed after the assembling job succeeded, so a retried task still finds every
+    part; readers opening ``path`` see the old or the new document.
     """
     spark = features.sparkSession
     parts = f"{path}.parts-{uuid.uuid4().hex}"
     features.select(F.col(feature).alias("value")).sortWithinPartitions("value").write.text(parts)
     result = (spark.range(1).coalesce(1)
               .mapInPandas(_assemble(parts, path), "n_features long").first())
+    remove_folder(parts)
     return int(result["n_features"])
 
 

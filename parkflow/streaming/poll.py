@@ -15,14 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from parkflow.operators.messages import encode_messages
 from parkflow.operators.pages import kept_items, poll_counts
 from parkflow.schemas import PAGE_SCHEMA
+from parkflow.session import fresh_dir, remove_folder
 from parkflow.sinks.messages import write_messages
 
 MESSAGE_EXTRA = ("feed", "poll_ts", "dt", "id", "development", "location", "availableLots", "lotType")
 
 
-def poll_messages(pages: DataFrame, minutes: int = 5) -> DataFrame:
+def poll_messages(pages: DataFrame, minutes: int = 5, scratch: str | None = None) -> DataFrame:
     """Messages of a batch of landed pages: feed, poll_ts, the six reading fields, key, value."""
-    items = kept_items(pages, minutes)
+    items = kept_items(pages, minutes, scratch=scratch)
     return encode_messages(items.select(*MESSAGE_EXTRA))
 
 
@@ -40,19 +41,21 @@ def publish_batch(pages: DataFrame, batch_id: int, messages_path: str, counts_pa
     """One micro-batch of the poll job; safe to call again for the same batch."""
     spark = pages.sparkSession
     pages = pages.persist()
+    scratch = fresh_dir(spark, f"poll-batch-{batch_id}")
     try:
         counts_dir = f"{counts_path}/batch={batch_id}"
         if not _committed(spark, counts_dir):
-            messages = poll_messages(pages, minutes)
+            messages = poll_messages(pages, minutes, scratch)
             if fmt == "folder":
                 target = f"{messages_path}/batch={batch_id}"
                 if not _committed(spark, target):
                     write_messages(messages, target, "folder", options, extra_columns=MESSAGE_EXTRA)
             else:
                 write_messages(messages, messages_path, fmt, options)
-            poll_counts(pages).write.mode("append").parquet(counts_dir)
+            poll_counts(pages, scratch).write.mode("append").parquet(counts_dir)
     finally:
         pages.unpersist()
+        remove_folder(scratch)
 
 
 def read_landed_pages(spark: SparkSession, landing: str, polls_per_batch: int | None = None) -> DataFrame:
