@@ -29,6 +29,6 @@ def materialize(df: DataFrame, purpose: str, scratch: str | None = None) -> Data
     recompute the aggregate. ``scratch`` puts the table in a folder the caller removes
     when its job is done (one folder per streaming micro-batch, for example).
     """
-    path = f"{scratch}/{purpose}" if scratch else fresh_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{scratch}/{purpose}" if scratch else f"{fresh_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -93,8 +93,10 @@ def message_lag(messages: DataFrame, late_minutes: int = 10) -> DataFrame:
     """Per slot: how long after the slot its messages were appended, in seconds.
 
     Bad messages and messages whose dt is not an instant are left out. ``n_late``
-    counts messages appended more than ``late_minutes`` after their slot; the median is
-    exact (the lag values of one slot are few distinct seconds).
+    counts messages appended more than ``late_minutes`` after their slot. The median is
+    the exact median of the lags in whole seconds (floored): its aggregation buffer holds
+    one entry per distinct second of lag, so it stays small however many messages a
+    slot has.
     """
     readings = decode_messages(messages, on_error="drop", keep=("timestamp",))
     lag = (F.unix_micros("timestamp") - F.unix_micros(F.try_to_timestamp("dt"))) / 1e6
@@ -102,7 +104,7 @@ def message_lag(messages: DataFrame, late_minutes: int = 10) -> DataFrame:
     return timed.groupBy("dt").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.min("_lag").alias("min_lag_s"),
-        F.percentile("_lag", F.lit(0.5)).alias("median_lag_s"),
+        F.percentile(F.floor("_lag"), F.lit(0.5)).alias("median_lag_s"),
         F.max("_lag").alias("max_lag_s"),
         F.sum((F.col("_lag") > late_minutes * 60).cast("long")).alias("n_late"))
 

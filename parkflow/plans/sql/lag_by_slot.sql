@@ -1,6 +1,6 @@
 -- Per slot: messages (bad ones and unreadable dt left out) and how many seconds after
--- the slot they were appended: min, exact median, max, and how many came over 10
--- minutes late.
+-- the slot they were appended: min, exact median of whole seconds, max, and how many
+-- came over 10 minutes late.
 WITH r AS (
 SELECT "timestamp",
        json_extract_string(txt, '$.dt') AS dt,
@@ -17,7 +17,7 @@ WHERE value IS NULL OR txt IS NOT NULL
 ), t AS (
   SELECT dt, (epoch_us("timestamp") - epoch_us(TRY_CAST(dt AS TIMESTAMPTZ))) / 1e6 AS lag FROM r
 )
-SELECT dt, count(*) AS n_messages, min(lag) AS min_lag_s, quantile_cont(lag, 0.5) AS median_lag_s,
+SELECT dt, count(*) AS n_messages, min(lag) AS min_lag_s, quantile_cont(floor(lag), 0.5) AS median_lag_s,
        max(lag) AS max_lag_s, CAST(sum(CASE WHEN lag > 600 THEN 1 ELSE 0 END) AS BIGINT) AS n_late
 FROM t
 WHERE lag IS NOT NULL

@@ -37,10 +37,11 @@ def test_slot_coverage_shows_missing_and_doubled_polls(spark):
 
 
 def _messages(spark):
+    # Made-up log with a corrupted payload and a null one.
     slot = "2024-01-01T16:00:00Z"
     base = dt.datetime(2024, 1, 1, 16, 0, tzinfo=UTC)
-    rows = [("t", 0, 0, base + dt.timedelta(seconds=10), payload(slot, 1)),
-            ("t", 0, 1, base + dt.timedelta(seconds=20), payload(slot, 2)),
+    rows = [("t", 0, 0, base + dt.timedelta(seconds=10.25), payload(slot, 1)),
+            ("t", 0, 1, base + dt.timedelta(seconds=20.5), payload(slot, 2)),
             ("t", 0, 2, base + dt.timedelta(minutes=30), payload(slot, 1)),
             ("t", 0, 3, base, b"{bad"),
             ("t", 0, 4, base, None),
@@ -52,6 +53,7 @@ def test_message_lag_per_slot(spark):
     rows = message_lag(_messages(spark)).collect()
     assert [(r["dt"], r["n_messages"], r["min_lag_s"], r["median_lag_s"], r["max_lag_s"], r["n_late"])
             for r in rows] == [("2024-01-01T16:00:00Z", 4, 0.0, 15.0, 1800.0, 1)]
+    assert message_lag(_messages(spark)).first()["median_lag_s"] == (10 + 20) / 2
 
 
 def test_resent_payloads_per_partition(spark):

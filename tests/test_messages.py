@@ -21,6 +21,7 @@ def test_decode_nulls_empty_objects_and_numbers(spark):
         (None,) * 6, (None,) * 6, ("x", None, None, None, "130", "C"), (None, "a&b", None, None, None, None)]
 
 
+# Deliberately corrupted payloads, made up for the test.
 @pytest.mark.parametrize("bad", [b"{bad", b'{"dt":"cut', b"\xff\xfe\x00junk", b"[1,2]", b"", b'"text"'])
 def test_bad_message_fails_by_default_and_is_quarantined_on_request(spark, bad):
     messages = log(spark, b'{"dt":"x"}', bad, None)

@@ -29,6 +29,7 @@ def poll(spark, *bodies, feed="f", ts=T0):
     ((body(3), body(500), body(0)), [0, 500], 503, False),
     ((body(500), None, body(9)), [0], 500, True),
     ((body(0),), [], 0, False),
+    # Made-up broken bodies: a cut-off page and a rate-limit reply without a value array.
     ((body(2), '{"value":[', body(4)), [0], 2, True),
     ((body(2), '{"fault":"rate limited"}', body(4)), [0], 2, True),
     ((body(2), body(4)), [0, 500], 6, False),
@@ -65,6 +66,7 @@ def test_unnest_binds_numbers_as_text_and_ignores_other_fields(spark):
 
 
 def test_failed_pages_reasons_and_precedence(spark):
+    # Failed, malformed and value-less responses are made up for the test.
     rows = [("f", T0, 0, T0, 200, body(1), None), ("f", T0, 500, T0, None, None, "timeout"),
             ("f", T0, 500, T0, 200, "{oops", None), ("f", T0, 1000, T0, 200, "{oops", None),
             ("f", T0, 1500, T0, 429, '{"fault":"slow down"}', None), ("f", T0, 2000, T0, 200, body(0), None)]

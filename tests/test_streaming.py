@@ -34,6 +34,7 @@ def ingest(spark, root):
 
 
 def test_ingest_resumes_without_duplicates_and_keeps_late_rows(spark, scratch):
+    # Made-up log; "{bad" is a deliberately corrupted payload.
     first = [payload("2024-01-01T16:00:00Z", i) for i in range(5)] + [b"{bad", None]
     land(spark, f"{scratch}/log", first, 0)
     ingest(spark, scratch)
