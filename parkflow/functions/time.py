@@ -59,9 +59,18 @@ def floor_epoch(epoch_s, minutes: int = 5) -> Column:
     return s - F.pmod(s, F.lit(minutes * 60))
 
 
+# An ISO-8601 instant ends in a clock time followed by its zone: Z or a numeric offset.
+ZONED_TEXT = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+
+
 def parse_instant(text) -> Column:
-    """ISO-8601 text with Z or an offset (optional fraction) to epoch seconds; null if unreadable."""
-    return F.unix_seconds(F.try_to_timestamp(_col(text)))
+    """ISO-8601 text with Z or an offset (optional fraction) to epoch seconds; null if unreadable.
+
+    Text without a zone is not an instant and gives null, rather than being read in
+    the session's zone.
+    """
+    t = _col(text)
+    return F.when(t.rlike(ZONED_TEXT), F.unix_seconds(F.try_to_timestamp(t)))
 
 
 def local_wall_clock(epoch_s, tz) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parkflow.functions.json import encode_payload, is_bad_parsed, parse_payload
 from parkflow.functions.text import location_token
-from parkflow.functions.time import directory_key, parse_instant
+from parkflow.functions.time import ZONED_TEXT, directory_key, parse_instant
 from parkflow.operators.common import compute_once
 from parkflow.schemas import HISTORY_COLUMNS, READING_FIELDS
 
@@ -99,7 +99,8 @@ def message_lag(messages: DataFrame, late_minutes: int = 10) -> DataFrame:
     slot has.
     """
     readings = decode_messages(messages, on_error="drop", keep=("timestamp",))
-    lag = (F.unix_micros("timestamp") - F.unix_micros(F.try_to_timestamp("dt"))) / 1e6
+    slot_micros = F.when(F.col("dt").rlike(ZONED_TEXT), F.unix_micros(F.try_to_timestamp("dt")))
+    lag = (F.unix_micros("timestamp") - slot_micros) / 1e6
     timed = readings.select("dt", lag.alias("_lag")).where(F.col("_lag").isNotNull())
     return timed.groupBy("dt").agg(
         F.count(F.lit(1)).alias("n_messages"),

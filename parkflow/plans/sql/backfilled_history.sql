@@ -3,7 +3,7 @@
 SELECT nullif(trim(dt), '') AS dt, nullif(trim(id), '') AS id, nullif(trim(development), '') AS development,
        nullif(trim(availableLots), '') AS availableLots, nullif(trim(string_split(location, ' ')[1]), '') AS lat,
        nullif(trim(string_split(location, ' ')[2]), '') AS lon,
-       strftime(timezone('Asia/Singapore', TRY_CAST(dt AS TIMESTAMPTZ)), '%Y%m%d_%H%M') AS _dt FROM (
+       strftime(timezone('Asia/Singapore', CASE WHEN regexp_matches(dt, '[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN TRY_CAST(dt AS TIMESTAMPTZ) END), '%Y%m%d_%H%M') AS _dt FROM (
 SELECT "partition", "offset",
        json_extract_string(txt, '$.dt') AS dt,
        json_extract_string(txt, '$.id') AS id,

@@ -15,7 +15,7 @@ FROM (SELECT "timestamp", value,
       FROM feed_messages)
 WHERE value IS NULL OR txt IS NOT NULL
 ), t AS (
-  SELECT dt, (epoch_us("timestamp") - epoch_us(TRY_CAST(dt AS TIMESTAMPTZ))) / 1e6 AS lag FROM r
+  SELECT dt, (epoch_us("timestamp") - epoch_us(CASE WHEN regexp_matches(dt, '[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$') THEN TRY_CAST(dt AS TIMESTAMPTZ) END)) / 1e6 AS lag FROM r
 )
 SELECT dt, count(*) AS n_messages, min(lag) AS min_lag_s, quantile_cont(floor(lag), 0.5) AS median_lag_s,
        max(lag) AS max_lag_s, CAST(sum(CASE WHEN lag > 600 THEN 1 ELSE 0 END) AS BIGINT) AS n_late

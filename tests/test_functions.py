@@ -34,9 +34,9 @@ def test_slot_rounds_minute_of_hour_half_up(spark, poll, minutes, text, key):
 
 def test_directory_key_ignores_session_zone_across_clock_change(spark):
     got = _one_col(spark, ["2024-03-09T18:35:00Z", "2024-01-01T16:00:00Z", "2024-03-10T07:35:00.5+08:00",
-                           "09/03/24 20:05:00", None, ""], "dt string",
+                           "09/03/24 20:05:00", None, "", "2024-03-10 02:35:00", "2024-03-10"], "dt string",
                    directory_key(parse_instant("dt")))
-    assert got == ["20240310_0235", "20240102_0000", "20240310_0735", None, None, None]
+    assert got == ["20240310_0235", "20240102_0000", "20240310_0735", None, None, None, None, None]
 
 
 def test_directory_key_reads_back_as_local_time(spark):
