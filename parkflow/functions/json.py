@@ -30,11 +30,6 @@ def is_bad_parsed(value, parsed) -> Column:
                             | r.isNull() | r[CORRUPT].isNotNull())
 
 
-def decode_payload(value) -> Column:
-    """The six reading fields of a payload, by exact member name; numbers become text."""
-    return F.from_json(_col(value).cast("string"), READING_SCHEMA)
-
-
 def encode_payload(*fields) -> Column:
     """UTF-8 JSON object of the reading fields; null fields are omitted."""
     cols = fields or READING_FIELDS

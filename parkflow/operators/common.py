@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ def materialize(df: DataFrame, purpose: str, scratch: str | None = None) -> Data
     recompute the aggregate. ``scratch`` puts the table in a folder the caller removes
     when its job is done (one folder per streaming micro-batch, for example).
     """
-    path = f"{scratch}/{purpose}" if scratch else f"{fresh_dir(df.sparkSession, purpose)}/table"
+    path = (f"{scratch}/{purpose}-{uuid.uuid4().hex[:12]}" if scratch
+            else f"{fresh_dir(df.sparkSession, purpose)}/table")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

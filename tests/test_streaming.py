@@ -95,3 +95,26 @@ def test_poll_batch_is_idempotent(spark, scratch):
                                                         "availableLots": "5", "lotType": "C"}
     assert [(r["fetched"], r["truncated"]) for r in read_poll_counts(spark, f"{scratch}/counts").collect()] == [(1, False)]
     assert read_published(spark, f"{scratch}/messages").where(F.col("key").isNotNull()).count() == 0
+
+
+def test_export_rebuilds_from_retained_history_and_reports_expired(spark, scratch):
+    from parkflow.streaming.export import start_export
+
+    tree = f"{scratch}/history"
+    files = {"cars/_dt=20240310_1000/old.csv": ("2024-03-10T02:00:00Z,1,Old,30,1.3,103.8\n", dt.datetime(2024, 3, 10, 2, 5, tzinfo=UTC)),
+             "cars/_dt=20240310_1955/new.csv": ("2024-03-10T11:55:00Z,2,New,150,1.4,103.9\n", dt.datetime(2024, 3, 10, 11, 56, tzinfo=UTC))}
+    for name, (text, mtime) in files.items():
+        os.makedirs(os.path.dirname(f"{tree}/{name}"), exist_ok=True)
+        with open(f"{tree}/{name}", "w", encoding="utf-8") as f:
+            f.write(text)
+        os.utime(f"{tree}/{name}", (mtime.timestamp(), mtime.timestamp()))
+    expired = []
+    q = start_export(spark, tree, f"{scratch}/main.geojson", f"{scratch}/cp",
+                     clock=lambda: dt.datetime(2024, 3, 10, 12, 0, tzinfo=UTC),
+                     on_expired=lambda listing: expired.extend(r["file_path"] for r in listing.collect()),
+                     trigger={"availableNow": True})
+    q.awaitTermination()
+    document = json.load(open(f"{scratch}/main.geojson", encoding="utf-8"))
+    assert [f["properties"]["id"] for f in document["features"]] == ["2"]
+    assert document["features"][0]["properties"]["color"] == "#34BCBB"
+    assert len(expired) == 1 and expired[0].endswith("old.csv")
