@@ -118,3 +118,15 @@ def test_export_rebuilds_from_retained_history_and_reports_expired(spark, scratc
     assert [f["properties"]["id"] for f in document["features"]] == ["2"]
     assert document["features"][0]["properties"]["color"] == "#34BCBB"
     assert len(expired) == 1 and expired[0].endswith("old.csv")
+
+
+def test_history_readers_see_only_committed_files(spark, scratch):
+    from parkflow.sources.history import scan_history
+
+    land(spark, f"{scratch}/log", [payload("2024-01-01T16:00:00Z", i) for i in range(3)], 0)
+    ingest(spark, scratch)
+    # A made-up file dropped into the sink folder without going through its commit log.
+    with open(f"{scratch}/cars/_dt=20240102_0000/stray.csv", "w", encoding="utf-8") as f:
+        f.write("x,99,n,1,1,1\n")
+    assert sorted(r["id"] for r in scan_history(spark, f"{scratch}/cars").collect()) == ["0", "1", "2"]
+    assert sorted(r["id"] for r in read_history_table(spark, f"{scratch}/cars").collect()) == ["0", "1", "2"]
