@@ -8,14 +8,14 @@ inclusive and a null count never matches. A slot is matched by its UTC text exac
 from __future__ import annotations
 
 import datetime as _dt
+import zoneinfo
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkflow.functions.color import DEFAULT_STOPS, color_of
 from parkflow.functions.text import leading_int
-from parkflow.functions.time import (directory_key, floor_epoch, iso_utc_text,
-                                     known_zone_names, local_wall_clock)
+from parkflow.functions.time import floor_epoch, iso_utc_text, known_zone_names, local_wall_clock
 
 VIEW_COLUMNS = ("dt", "id", "development", "available", "lat", "lon")
 
@@ -51,8 +51,8 @@ def at_slot(history: DataFrame, slot, prune_tz: str | None = None) -> DataFrame:
     text = slot_text(slot)
     cond = F.col("dt") == F.lit(text)
     if prune_tz:
-        key = history.sparkSession.range(1).select(
-            directory_key(F.lit(slot_seconds(slot)), prune_tz).alias("k")).first()["k"]
+        local = _dt.datetime.fromtimestamp(slot_seconds(slot), tz=zoneinfo.ZoneInfo(prune_tz))
+        key = local.strftime("%Y%m%d_%H%M")
         cond = cond & ((F.col("_dt") == F.lit(key)) | F.col("_dt").isNull())
     return history.where(cond)
 

@@ -12,9 +12,10 @@ in an ``AccountKey`` header, never logged or stored in offsets) or folders of pa
 files for replay: ``<folder>/<skip>.json`` holds a body, ``<skip>.error`` a transport
 error, and a missing file is a failed request.
 
-As a stream, each micro-batch is one poll per endpoint. For folder endpoints a poll is
-a sub-folder, taken in name order; for URLs a poll is the snapshot at trigger time, so
-a retried batch may see newer data (keep the landed pages as the replayable record).
+As a stream, offsets count polls. For folder endpoints a poll is a sub-folder, taken in
+name order. For URLs an offset is a poll interval since the epoch: each micro-batch
+reads one live snapshot stamped with the interval it ends at, so a retried batch may
+see newer data (keep the landed pages as the replayable record).
 """
 
 from __future__ import annotations
@@ -142,26 +143,35 @@ class FeedStreamReader(DataSourceStreamReader):
         folder = endpoint[len("file://"):] if endpoint.startswith("file://") else endpoint
         return sorted(d for d in os.listdir(folder) if not d.startswith((".", "_")))
 
+    def _live(self) -> bool:
+        return any(e.startswith(("http://", "https://")) for e in self.s.endpoints)
+
+    def _interval_now(self) -> int:
+        return int(_now().timestamp()) // self.interval
+
     def initialOffset(self):
-        return {"poll": 0}
+        # A live feed starts with the current interval; a replayed one with its first poll.
+        return {"poll": self._interval_now() - 1 if self._live() else 0}
 
     def latestOffset(self):
-        if all(not e.startswith(("http://", "https://")) for e in self.s.endpoints):
-            return {"poll": max(len(self._polls(e)) for e in self.s.endpoints)}
-        return {"poll": int(_now().timestamp()) // self.interval}
+        if self._live():
+            return {"poll": self._interval_now()}
+        return {"poll": max(len(self._polls(e)) for e in self.s.endpoints)}
 
     def partitions(self, start, end):
+        if self._live():
+            # One snapshot per batch, however many intervals passed since the last one.
+            poll_ts = _dt.datetime.fromtimestamp(end["poll"] * self.interval, tz=_dt.timezone.utc)
+            return [StridePartition(f, e, poll_ts, i, self.s.stride)
+                    for f, e in zip(self.s.feeds, self.s.endpoints) for i in range(self.s.stride)]
         parts = []
         for k in range(start["poll"], end["poll"]):
             for feed, endpoint in zip(self.s.feeds, self.s.endpoints):
-                if endpoint.startswith(("http://", "https://")):
-                    target, poll_ts = endpoint, _now()
-                else:
-                    polls = self._polls(endpoint)
-                    if k >= len(polls):
-                        continue
-                    target = os.path.join(endpoint, polls[k])
-                    poll_ts = _poll_time(target, k, self.interval)
+                polls = self._polls(endpoint)
+                if k >= len(polls):
+                    continue
+                target = os.path.join(endpoint, polls[k])
+                poll_ts = _poll_time(target, k, self.interval)
                 parts += [StridePartition(feed, target, poll_ts, i, self.s.stride) for i in range(self.s.stride)]
         return parts
 

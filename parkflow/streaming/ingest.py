@@ -39,15 +39,16 @@ def ingest_history(messages: DataFrame, types=("Y",), tz: str = "Asia/Singapore"
 
 
 def start_ingest(messages: DataFrame, history_path: str, quarantine_path: str, checkpoint: str,
-                 trigger: dict | None = None, types=("Y",), tz: str = "Asia/Singapore") -> IngestQueries:
+                 trigger: dict | None = None, types=("Y",), tz: str = "Asia/Singapore",
+                 fmt: str = "csv") -> IngestQueries:
     """Start the ingest on a message stream; 5-minute processing-time trigger by default.
 
     Pass ``trigger={"availableNow": True}`` to process what is there and stop, as for
-    a backfill or a test.
+    a backfill or a test; ``fmt="parquet"`` keeps a long history columnar.
     """
     trig = trigger or {"processingTime": "5 minutes"}
     history = write_history_stream(ingest_history(messages, types, tz), history_path,
-                                   f"{checkpoint}/history", trig)
+                                   f"{checkpoint}/history", trig, fmt=fmt)
     bad = (quarantine_messages(messages).writeStream.format("parquet").outputMode("append")
            .option("path", quarantine_path).option("checkpointLocation", f"{checkpoint}/quarantine")
            .trigger(**trig).start())

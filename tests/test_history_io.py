@@ -70,3 +70,11 @@ def test_expiry_by_age_and_by_slot(spark):
 def test_merge_keeps_duplicates(spark):
     df = spark.createDataFrame([("d", "i", "n", "1", "1", "1", "k")], HISTORY_DDL)
     assert merge_history(df, df, df.withColumn("id", F.lit("j"))).count() == 3
+
+
+def test_parquet_history_round_trip(spark, scratch):
+    rows = [("2024-01-01T16:00:00Z", "7", "  padded ", "130", "1.25", "103.65", "20240102_0000"),
+            ("2024-01-01T16:05:00Z", "8", "", None, "1", "2", None)]
+    write_history(spark.createDataFrame(rows, HISTORY_DDL), f"{scratch}/cars", fmt="parquet")
+    back = sorted((tuple(r) for r in read_history_table(spark, f"{scratch}/cars", fmt="parquet").collect()), key=str)
+    assert back == sorted(rows, key=str)
