@@ -114,23 +114,26 @@ def poll_slots(pages: DataFrame, minutes: int = 5) -> DataFrame:
     return stamp_slot(pages.select(*POLL_KEY).distinct(), minutes).select(*POLL_KEY, "dt")
 
 
-def page_summary(pages: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Per distinct page row: item count and whether it failed or is empty (bodies dropped)."""
-    items = F.col("_items")
-    return (compute_once(distinct_pages(pages.select(*PAGE_COLUMNS), scratch=scratch), _items=page_items())
-            .select(*POLL_KEY, "skip",
-                    F.coalesce(F.size(items), F.lit(0)).cast("long").alias("_n"),
-                    items.isNull().alias("_failed"),
-                    (F.size(items) == 0).alias("_empty")))
+def page_summary(pages: DataFrame) -> DataFrame:
+    """One narrow row per distinct landed page row: item count and whether it failed or is empty.
 
+    Each body is parsed once and never shuffled: the summary keeps the page's key
+    columns and the SHA-256 digest of its body, and identical rows are removed on those
+    small rows (a digest match stands for identical bodies).
+    """
+    keys = [c for c in PAGE_COLUMNS if c != "body"]
+    items = F.col("_items")
+    parsed = compute_once(pages.select(*PAGE_COLUMNS), _items=page_items())
+    return (parsed.select(*keys, F.sha2(F.col("body"), 256).alias("_digest"),
+                          F.coalesce(F.size(items), F.lit(0)).cast("long").alias("_n"),
+                          items.isNull().alias("_failed"),
+                          (F.size(items) == 0).alias("_empty"))
+            .dropDuplicates(keys + ["_digest"])
+            .select(*POLL_KEY, "skip", "_n", "_failed", "_empty"))
 
-def poll_counts(pages: DataFrame, scratch: str | None = None) -> DataFrame:
-    """Per poll: items fetched before the stop, and whether a failed page cut it short.
 
-    Identical page rows count once. Two aggregations over a narrow per-page table; no
-    page body is shuffled after the duplicate removal.
-    """
-    summary = page_summary(pages, scratch)
+def counts_from_summary(summary: DataFrame) -> DataFrame:
+    """Per poll: items before the stop and whether the page at the stop failed."""
     stops = (summary.where(F.col("_failed") | F.col("_empty"))
              .groupBy(*POLL_KEY).agg(F.min("skip").alias("_stop")))
     joined = summary.join(stops, list(POLL_KEY), "left")
@@ -142,6 +145,18 @@ def poll_counts(pages: DataFrame, scratch: str | None = None) -> DataFrame:
     return per_poll.select(*POLL_KEY, F.col("fetched").cast("long").alias("fetched"), "truncated")
 
 
+def poll_counts(pages: DataFrame, scratch: str | None = None, measured: bool = True) -> DataFrame:
+    """Per poll: items fetched before the stop, and whether a failed page cut it short.
+
+    Identical page rows count once. The per-page summary (no bodies) is written once
+    and both the stops and the sums read it, so the pages are scanned and parsed once.
+    """
+    summary = page_summary(pages)
+    if measured:
+        summary = materialize(summary, "page-summary", scratch)
+    return counts_from_summary(summary)
+
+
 def failed_pages(pages: DataFrame) -> DataFrame:
     """Each failed page once, with why it failed and the status and error of such a row.
 
@@ -163,19 +178,19 @@ def kept_items(pages: DataFrame, minutes: int = 5, measured: bool = True, scratc
     return stamp_slot(unnest_pages(trimmed), minutes)
 
 
-def slot_coverage(pages: DataFrame, minutes: int = 5) -> DataFrame:
+def slot_coverage(pages: DataFrame, minutes: int = 5, scratch: str | None = None) -> DataFrame:
     """Per slot of the covered span: polls landed, distinct pages, items fetched, any truncation.
 
     The span runs from the first to the last polled slot; slots without a poll appear
     with zero polls, so a missing poll shows as a gap. Two polls stamped with the same
-    slot (a late poll rounding onto the next one) show as two.
+    slot (a late poll rounding onto the next one) show as two. Everything comes from one
+    written per-page summary, so the pages are scanned and parsed once.
     """
-    counts = poll_counts(pages)
-    slots = poll_slots(pages, minutes)
-    page_rows = (pages.select(*POLL_KEY, "skip").distinct()
-                 .groupBy(*POLL_KEY).agg(F.count(F.lit(1)).alias("_pages")))
-    per_poll = counts.join(slots, list(POLL_KEY)).join(page_rows, list(POLL_KEY))
-    per_slot = per_poll.groupBy("dt").agg(
+    summary = materialize(page_summary(pages), "page-summary", scratch)
+    counts = counts_from_summary(summary)
+    per_poll = (summary.groupBy(*POLL_KEY).agg(F.countDistinct("skip").alias("_pages"))
+                .join(counts, list(POLL_KEY)))
+    per_slot = stamp_slot(per_poll, minutes).groupBy("dt").agg(
         F.count(F.lit(1)).alias("n_polls"), F.sum("_pages").alias("n_pages"),
         F.sum("fetched").alias("fetched"), F.max(F.col("truncated").cast("int")).alias("_trunc"))
     step = minutes * 60
