@@ -77,3 +77,74 @@ def test_slot_view_prunes_to_one_directory(spark, scratch):
     assert sorted(r["id"] for r in view.collect()) == ["7", "9"]
     plan = view._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "20240102_0000" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+PAGE_KINDS = st.one_of(st.integers(min_value=0, max_value=4), st.sampled_from(["failed", "malformed", "no_value"]))
+
+
+def _page_body(kind):
+    import json
+    if kind == "failed":
+        return None
+    if kind == "malformed":
+        return '{"value":['
+    if kind == "no_value":
+        return '{"fault":"rate limited"}'
+    return json.dumps({"value": [{"CarParkID": str(i)} for i in range(kind)]})
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.lists(PAGE_KINDS, min_size=1, max_size=5), min_size=1, max_size=4),
+       st.lists(st.integers(min_value=0, max_value=19), max_size=3))
+def test_trim_and_counts_match_python(spark, polls, copies):
+    from parkflow.operators.pages import poll_counts, trim_pages
+    # Made-up polls: page item counts, failed requests and broken bodies are generated.
+    base = dt.datetime(2024, 1, 1, 12, tzinfo=UTC)
+    rows = []
+    for p, kinds in enumerate(polls):
+        ts = base + dt.timedelta(minutes=5 * p)
+        for i, kind in enumerate(kinds):
+            b = _page_body(kind)
+            rows.append(("f", ts, 500 * i, ts, 200 if b is not None else None, b, None if b is not None else "x"))
+    rows += [rows[c % len(rows)] for c in copies]
+    pages = spark.createDataFrame(rows, "feed string, poll_ts timestamp, skip long, fetched_at timestamp, "
+                                        "status int, body string, error string")
+    expected_kept, expected_counts = [], {}
+    for p, kinds in enumerate(polls):
+        ts = base + dt.timedelta(minutes=5 * p)
+        stop = next((i for i, k in enumerate(kinds) if not isinstance(k, int) or k == 0), None)
+        n = sum(k for k in kinds[:stop]) if stop is not None else sum(kinds)
+        expected_counts[ts] = (n, stop is not None and not isinstance(kinds[stop], int))
+        expected_kept += [(ts, 500 * i) for i in range(len(kinds)) if stop is None or i < stop]
+    expected_kept += [(r[1], r[2]) for r in (rows[c % (len(rows) - len(copies))] for c in copies)
+                      if (r[1], r[2]) in set(expected_kept)]
+    got_kept = sorted((r["poll_ts"].astimezone(UTC), r["skip"]) for r in trim_pages(pages, measured=False).collect())
+    assert got_kept == sorted(expected_kept)
+    got_counts = {r["poll_ts"].astimezone(UTC): (r["fetched"], r["truncated"]) for r in poll_counts(pages).collect()}
+    assert got_counts == expected_counts
+
+
+def _python_color(a, stops):
+    from fractions import Fraction
+    stops = sorted(stops)
+    if a <= stops[0][0]:
+        return stops[0][1]
+    if a >= stops[-1][0]:
+        return stops[-1][1]
+    for (v0, c0), (v1, c1) in zip(stops, stops[1:]):
+        if v0 <= a <= v1:
+            ch = []
+            for i in (1, 3, 5):
+                x0, x1 = int(c0[i:i + 2], 16), int(c1[i:i + 2], 16)
+                value = x0 + Fraction(x1 - x0) * Fraction(a - v0, v1 - v0)
+                ch.append(int(value + Fraction(1, 2)) if value >= 0 else None)
+            return "#%02X%02X%02X" % tuple(ch)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.integers(min_value=-50, max_value=400), min_size=1, max_size=50))
+def test_color_matches_python_interpolation(spark, counts):
+    from parkflow.functions.color import DEFAULT_STOPS, color_of
+    df = spark.createDataFrame([(c,) for c in counts], "a long")
+    assert [r[0] for r in df.select(color_of("a", DEFAULT_STOPS)).collect()] == [
+        _python_color(c, DEFAULT_STOPS) for c in counts]
