@@ -40,11 +40,14 @@ def build_session(master: str | None = None, app_name: str = "parkflow",
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables, set up once per session."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="parkflow-")
     sc.setCheckpointDir(folder)
