@@ -103,7 +103,15 @@ def directory_key_epoch(key, tz: str = "Asia/Singapore") -> Column:
     return ntz_epoch_seconds(F.convert_timezone(F.lit(tz), F.lit("UTC"), local))
 
 
+# Names in Python's zone database that the JVM's zone rules do not accept as region ids.
+NOT_JVM_ZONES = ("EST", "Factory", "GMT+0", "GMT-0", "HST", "MST", "ROC", "localtime")
+
+
 def known_zone_names() -> list[str]:
-    """Region-style IANA zone names plus UTC, for guarding per-row zone columns."""
+    """IANA zone names (including legacy links such as "Singapore") that Spark can convert to.
+
+    Used to guard per-row zone columns, so an unknown name gives null instead of failing
+    the query.
+    """
     return sorted(z for z in zoneinfo.available_timezones()
-                  if ("/" in z and not z.startswith(("posix/", "right/", "SystemV/"))) or z == "UTC")
+                  if not z.startswith(("posix/", "right/")) and z not in NOT_JVM_ZONES)

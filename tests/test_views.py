@@ -50,7 +50,7 @@ def test_slot_axis_has_25_slots_ending_at_floored_now(spark):
 def test_slot_labels_in_the_users_zone(spark):
     local = dt.datetime(2024, 1, 2, 0, 5, tzinfo=dt.timezone(dt.timedelta(hours=8)))
     ms = int(local.timestamp() * 1000)
-    req = spark.createDataFrame([(1, ms, "Asia/Singapore"), (2, ms, None), (3, ms, "Mars/Olympus"),
+    req = spark.createDataFrame([(1, ms, "Asia/Singapore"), (2, ms, None), (3, ms, "Mars/Olympus"), (5, ms, "Singapore"),
                                  (4, int(dt.datetime(2024, 3, 10, 7, 30, tzinfo=UTC).timestamp() * 1000),
                                   "America/New_York")],
                                 "request_id long, slot_ms long, tz string")
@@ -58,6 +58,7 @@ def test_slot_labels_in_the_users_zone(spark):
     assert got[1] == ("Tue", "2", "January", "12", "05", "AM")
     assert got[2] == (None,) * 6 and got[3] == (None,) * 6
     assert got[4] == ("Sun", "10", "March", "03", "30", "AM")
+    assert got[5] == got[1]
 
 
 def _requests(spark):
