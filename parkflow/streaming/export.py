@@ -16,31 +16,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parkflow.functions.color import DEFAULT_STOPS
 from parkflow.operators.geojson import colored_features, to_features
-from parkflow.operators.history import expired_files, retained_history
+from parkflow.operators.history import expired_files, expired_files_by_slot, retained_history
 from parkflow.sinks.geojson import publish_geojson
 from parkflow.sources.history import scan_history, watch_history
 
 
 def rebuild_export(spark: SparkSession, root: str, out_path: str, as_of, hours: float = 3,
-                   stops=None, on_expired: Callable[[DataFrame], None] | None = None) -> int:
+                   stops=None, on_expired: Callable[[DataFrame], None] | None = None,
+                   by: str = "mtime", tz: str = "Asia/Singapore") -> int:
     """Publish the features of all history retained at ``as_of``; then report expired files.
 
     With ``stops`` the features carry their colour. Expiry runs after publishing, so
-    one export can still hold rows that expire right after it.
+    one export can still hold rows that expire right after it. ``by="mtime"`` judges
+    files by modification time (an old slot in a new file is kept); ``by="slot"`` by
+    their ``_dt`` key read in ``tz``.
     """
     history = scan_history(spark, root, with_file=True)
     kept = retained_history(history, as_of, hours)
     features = colored_features(kept, stops) if stops else to_features(kept)
     n = publish_geojson(features, out_path)
     if on_expired is not None:
-        on_expired(expired_files(history, as_of, hours))
+        if by == "slot":
+            on_expired(expired_files_by_slot(history, as_of, hours, tz))
+        else:
+            on_expired(expired_files(history, as_of, hours))
     return n
 
 
 def start_export(spark: SparkSession, root: str, out_path: str, checkpoint: str,
                  hours: float = 3, stops=DEFAULT_STOPS, clock: Callable[[], object] | None = None,
                  on_expired: Callable[[DataFrame], None] | None = None,
-                 trigger: dict | None = None) -> StreamingQuery:
+                 trigger: dict | None = None, by: str = "mtime") -> StreamingQuery:
     """Watch ``root`` for new history files and rebuild the export on each batch.
 
     ``clock`` gives "now" for retention (default: the current UTC time); the trigger
@@ -51,7 +57,7 @@ def start_export(spark: SparkSession, root: str, out_path: str, checkpoint: str,
     def run(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        rebuild_export(spark, root, out_path, now(), hours, stops, on_expired)
+        rebuild_export(spark, root, out_path, now(), hours, stops, on_expired, by)
 
     return (watch_history(spark, root).writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint)

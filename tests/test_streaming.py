@@ -130,3 +130,18 @@ def test_history_readers_see_only_committed_files(spark, scratch):
         f.write("x,99,n,1,1,1\n")
     assert sorted(r["id"] for r in scan_history(spark, f"{scratch}/cars").collect()) == ["0", "1", "2"]
     assert sorted(r["id"] for r in read_history_table(spark, f"{scratch}/cars").collect()) == ["0", "1", "2"]
+
+
+def test_export_can_expire_by_slot_key(spark, scratch):
+    from parkflow.streaming.export import rebuild_export
+
+    tree = f"{scratch}/history"
+    now = dt.datetime(2024, 3, 10, 12, 0, tzinfo=UTC)
+    # An old slot (02:00 UTC) written into a new file: kept by age, expired by slot.
+    os.makedirs(f"{tree}/cars/_dt=20240310_1000", exist_ok=True)
+    with open(f"{tree}/cars/_dt=20240310_1000/late.csv", "w", encoding="utf-8") as f:
+        f.write("2024-03-10T02:00:00Z,1,Old slot,30,1.3,103.8\n")
+    by_age, by_slot = [], []
+    rebuild_export(spark, tree, f"{scratch}/a.geojson", now, on_expired=lambda l: by_age.extend(l.collect()))
+    rebuild_export(spark, tree, f"{scratch}/b.geojson", now, on_expired=lambda l: by_slot.extend(l.collect()), by="slot")
+    assert by_age == [] and len(by_slot) == 1
