@@ -183,3 +183,17 @@ def view_counts_by_slot(history: DataFrame, as_of, n: int = 20, cap: int = 200,
     return (axis.join(counts, "dt", "left")
             .select("dt", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
                     F.coalesce("n_sites", F.lit(0)).cast("long").alias("n_sites")))
+
+
+def slot_totals(history: DataFrame) -> DataFrame:
+    """Per slot (dt, as stored): rows, distinct sites, total free spaces, unreadable counts.
+
+    A city-wide fullness curve for the slider and a data-quality signal: ``n_unreadable``
+    counts rows whose count text has no leading integer. A partial aggregation.
+    """
+    rows = with_available(history)
+    return rows.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("id").alias("n_sites"),
+        F.coalesce(F.sum("available"), F.lit(0)).cast("long").alias("total_available"),
+        F.sum(F.col("available").isNull().cast("long")).alias("n_unreadable"))

@@ -107,3 +107,9 @@ def test_view_counts_by_slot_lists_every_slot(spark):
     assert got["2024-01-01T17:00:00Z"] == (3, 2)
     assert got["2024-01-01T16:55:00Z"] == (1, 1)
     assert got["2024-01-01T15:00:00Z"] == (0, 0)
+
+
+def test_slot_totals(spark):
+    got = {r["dt"]: tuple(r)[1:] for r in V.slot_totals(_history_for_requests(spark)).collect()}
+    assert got == {"2024-01-01T17:00:00Z": (7, 6, 19 + 20 + 20 + 250 + 150 - 3, 1),
+                   "2024-01-01T16:55:00Z": (1, 1, 30, 0)}
