@@ -65,14 +65,23 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def remove_folder(path: str) -> None:
-    """Remove a folder made by this package in the same run (parts, per-batch tables)."""
+def _filesystem(path: str):
     from pyarrow import fs
     if "://" in path or path.startswith("file:"):
-        filesystem, local = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, local = fs.LocalFileSystem(), path
-    if filesystem.get_file_info(local).type != fs.FileType.NotFound:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path
+
+
+def path_exists(path: str) -> bool:
+    from pyarrow import fs
+    filesystem, local = _filesystem(path)
+    return filesystem.get_file_info(local).type != fs.FileType.NotFound
+
+
+def remove_folder(path: str) -> None:
+    """Remove a folder made by this package in the same run (parts, per-batch tables)."""
+    if path_exists(path):
+        filesystem, local = _filesystem(path)
         filesystem.delete_dir(local)
 
 

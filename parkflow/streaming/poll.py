@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from parkflow.operators.messages import encode_messages
 from parkflow.operators.pages import kept_items, poll_counts
 from parkflow.schemas import PAGE_SCHEMA
-from parkflow.session import fresh_dir, remove_folder
+from parkflow.session import fresh_dir, path_exists, remove_folder
 from parkflow.sinks.messages import write_messages
 
 MESSAGE_EXTRA = ("feed", "poll_ts", "dt", "id", "development", "location", "availableLots", "lotType")
@@ -27,13 +27,8 @@ def poll_messages(pages: DataFrame, minutes: int = 5, scratch: str | None = None
     return encode_messages(items.select(*MESSAGE_EXTRA))
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    from pyarrow import fs
-    if "://" in path or path.startswith("file:"):
-        filesystem, p = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, p = fs.LocalFileSystem(), path
-    return filesystem.get_file_info(f"{p}/_SUCCESS").type != fs.FileType.NotFound
+def _committed(path: str) -> bool:
+    return path_exists(f"{path}/_SUCCESS")
 
 
 def publish_batch(pages: DataFrame, batch_id: int, messages_path: str, counts_path: str,
@@ -44,11 +39,11 @@ def publish_batch(pages: DataFrame, batch_id: int, messages_path: str, counts_pa
     scratch = fresh_dir(spark, f"poll-batch-{batch_id}")
     try:
         counts_dir = f"{counts_path}/batch={batch_id}"
-        if not _committed(spark, counts_dir):
+        if not _committed(counts_dir):
             messages = poll_messages(pages, minutes, scratch)
             if fmt == "folder":
                 target = f"{messages_path}/batch={batch_id}"
-                if not _committed(spark, target):
+                if not _committed(target):
                     write_messages(messages, target, "folder", options, extra_columns=MESSAGE_EXTRA)
             else:
                 write_messages(messages, messages_path, fmt, options)
