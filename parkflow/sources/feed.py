@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 import os
+import sys
 import urllib.parse
 import urllib.request
 
@@ -207,6 +208,11 @@ class PagedFeedSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the source; its classes are shipped by value, so Python workers (including
+    the one that plans a streaming source on the driver) need not import this package."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     ship_package(spark)
     spark.dataSource.register(PagedFeedSource)
 
