@@ -34,3 +34,20 @@ def test_view_sizes_never_pairs_requests_with_rows(spark, tables):
 def test_message_decode_reads_only_identity_and_value(spark, tables):
     p = plan(messages.decoded_messages(spark, tables))
     assert "ReadSchema: struct<partition:int,offset:bigint,value:binary>" in p
+
+
+def test_measured_poll_stops_are_broadcast(spark, tables):
+    p = plan(pages.trimmed_pages(spark, tables))
+    assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+
+
+def test_spread_only_touches_single_split_inputs(spark, tables, scratch):
+    from parkflow.tables import spread_small
+
+    one = spark.read.parquet(f"{tables}/lot_history.parquet")
+    assert "RoundRobinPartitioning" in plan(spread_small(one))
+    many = one.repartition(spark.sparkContext.defaultParallelism * 2)
+    many.write.parquet(f"{scratch}/many")
+    wide = spark.read.option("maxPartitionBytes", "1024").parquet(f"{scratch}/many")
+    assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert spread_small(wide) is wide
