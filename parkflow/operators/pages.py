@@ -172,10 +172,40 @@ def failed_pages(pages: DataFrame) -> DataFrame:
     return best.select(*POLL_KEY, "skip", "_w.reason", "_w.status", "_w.error")
 
 
+def kept_pages(pages: DataFrame, measured: bool = True, scratch: str | None = None) -> DataFrame:
+    """Pages a poll job uses: identical rows once, and per poll only pages before its stop.
+
+    One narrow pass over the pages (key columns, body digest, whether the page ends its
+    poll) yields both small tables the job needs: each poll's stop and the pages that
+    were landed more than once. With ``measured`` that pass is written once and the two
+    tables are written from it, so the planner sizes them before joining. The pages
+    are then read twice more: rows without a copy pass straight through, rows with a
+    copy are de-duplicated exactly on all columns.
+    """
+    keys = [c for c in PAGE_COLUMNS if c != "body"]
+    rows = (compute_once(pages.select(*PAGE_COLUMNS), _items=page_items())
+            .select(*keys, F.sha2(F.col("body"), 256).alias("_digest"),
+                    _ends_poll(F.col("_items")).alias("_ends")))
+    if measured:
+        rows = materialize(rows, "page-rows", scratch)
+    stops = rows.where(F.col("_ends")).groupBy(*POLL_KEY).agg(F.min("skip").alias("_stop"))
+    copies = (rows.groupBy(*keys, "_digest").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).drop("_n"))
+    if measured:
+        stops = materialize(stops, "poll-stops", scratch)
+        copies = materialize(copies, "page-copies", scratch)
+    tagged = pages.select(*PAGE_COLUMNS).withColumn("_digest", F.sha2(F.col("body"), 256))
+    trimmed = (tagged.join(stops, list(POLL_KEY), "left")
+               .where(F.col("_stop").isNull() | (F.col("skip") < F.col("_stop"))).drop("_stop"))
+    on = [trimmed[c].eqNullSafe(copies[c]) for c in keys + ["_digest"]]
+    single = trimmed.join(copies, on, "left_anti")
+    repeated = trimmed.join(copies, on, "left_semi").dropDuplicates()
+    return single.unionByName(repeated).select(*PAGE_COLUMNS)
+
+
 def kept_items(pages: DataFrame, minutes: int = 5, measured: bool = True, scratch: str | None = None) -> DataFrame:
     """Items of a poll job: identical pages once, pages before each poll's stop, stamped."""
-    trimmed = distinct_pages(trim_pages(pages, measured, scratch), measured, scratch)
-    return stamp_slot(unnest_pages(trimmed), minutes)
+    return stamp_slot(unnest_pages(kept_pages(pages, measured, scratch)), minutes)
 
 
 def slot_coverage(pages: DataFrame, minutes: int = 5, scratch: str | None = None) -> DataFrame:
