@@ -114,21 +114,31 @@ def poll_slots(pages: DataFrame, minutes: int = 5) -> DataFrame:
     return stamp_slot(pages.select(*POLL_KEY).distinct(), minutes).select(*POLL_KEY, "dt")
 
 
-def page_summary(pages: DataFrame) -> DataFrame:
-    """One narrow row per distinct landed page row: item count and whether it failed or is empty.
+def page_rows(pages: DataFrame) -> DataFrame:
+    """One narrow row per landed page row: key columns, body digest, item count, flags.
 
-    Each body is parsed once and never shuffled: the summary keeps the page's key
-    columns and the SHA-256 digest of its body, and identical rows are removed on those
-    small rows (a digest match stands for identical bodies).
+    Each body is parsed once here and never travels further: ``_n`` items, ``_failed``
+    (no usable value array), ``_empty`` (no items) and ``_ends`` (either).
     """
     keys = [c for c in PAGE_COLUMNS if c != "body"]
     items = F.col("_items")
     parsed = compute_once(pages.select(*PAGE_COLUMNS), _items=page_items())
-    return (parsed.select(*keys, F.sha2(F.col("body"), 256).alias("_digest"),
-                          F.coalesce(F.size(items), F.lit(0)).cast("long").alias("_n"),
-                          items.isNull().alias("_failed"),
-                          (F.size(items) == 0).alias("_empty"))
-            .dropDuplicates(keys + ["_digest"])
+    return parsed.select(*keys, F.sha2(F.col("body"), 256).alias("_digest"),
+                         F.coalesce(F.size(items), F.lit(0)).cast("long").alias("_n"),
+                         items.isNull().alias("_failed"),
+                         F.coalesce(F.size(items) == 0, F.lit(False)).alias("_empty"),
+                         _ends_poll(items).alias("_ends"))
+
+
+def page_summary(pages: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """One narrow row per distinct landed page row: item count and whether it failed or is empty.
+
+    Identical rows are removed on the small rows of :func:`page_rows` (a digest match
+    stands for identical bodies), so no body is shuffled.
+    """
+    keys = [c for c in PAGE_COLUMNS if c != "body"]
+    rows = page_rows(pages) if rows is None else rows
+    return (rows.dropDuplicates(keys + ["_digest"])
             .select(*POLL_KEY, "skip", "_n", "_failed", "_empty"))
 
 
@@ -145,13 +155,15 @@ def counts_from_summary(summary: DataFrame) -> DataFrame:
     return per_poll.select(*POLL_KEY, F.col("fetched").cast("long").alias("fetched"), "truncated")
 
 
-def poll_counts(pages: DataFrame, scratch: str | None = None, measured: bool = True) -> DataFrame:
+def poll_counts(pages: DataFrame, scratch: str | None = None, measured: bool = True,
+                rows: DataFrame | None = None) -> DataFrame:
     """Per poll: items fetched before the stop, and whether a failed page cut it short.
 
     Identical page rows count once. The per-page summary (no bodies) is written once
     and both the stops and the sums read it, so the pages are scanned and parsed once.
+    ``rows`` reuses a :func:`page_rows` table already computed for the same pages.
     """
-    summary = page_summary(pages)
+    summary = page_summary(pages, rows)
     if measured:
         summary = materialize(summary, "page-summary", scratch)
     return counts_from_summary(summary)
@@ -172,22 +184,22 @@ def failed_pages(pages: DataFrame) -> DataFrame:
     return best.select(*POLL_KEY, "skip", "_w.reason", "_w.status", "_w.error")
 
 
-def kept_pages(pages: DataFrame, measured: bool = True, scratch: str | None = None) -> DataFrame:
+def kept_pages(pages: DataFrame, measured: bool = True, scratch: str | None = None,
+               rows: DataFrame | None = None) -> DataFrame:
     """Pages a poll job uses: identical rows once, and per poll only pages before its stop.
 
-    One narrow pass over the pages (key columns, body digest, whether the page ends its
-    poll) yields both small tables the job needs: each poll's stop and the pages that
-    were landed more than once. With ``measured`` that pass is written once and the two
-    tables are written from it, so the planner sizes them before joining. The pages
-    are then read twice more: rows without a copy pass straight through, rows with a
-    copy are de-duplicated exactly on all columns.
+    One narrow pass over the pages (:func:`page_rows`) yields both small tables the job
+    needs: each poll's stop and the pages that were landed more than once. With
+    ``measured`` that pass is written once and the two tables are written from it, so
+    the planner sizes them before joining. The pages are then read twice more: rows
+    without a copy pass straight through, rows with a copy are de-duplicated exactly on
+    all columns. ``rows`` reuses a :func:`page_rows` table already computed.
     """
     keys = [c for c in PAGE_COLUMNS if c != "body"]
-    rows = (compute_once(pages.select(*PAGE_COLUMNS), _items=page_items())
-            .select(*keys, F.sha2(F.col("body"), 256).alias("_digest"),
-                    _ends_poll(F.col("_items")).alias("_ends")))
-    if measured:
-        rows = materialize(rows, "page-rows", scratch)
+    if rows is None:
+        rows = page_rows(pages)
+        if measured:
+            rows = materialize(rows, "page-rows", scratch)
     stops = rows.where(F.col("_ends")).groupBy(*POLL_KEY).agg(F.min("skip").alias("_stop"))
     copies = (rows.groupBy(*keys, "_digest").agg(F.count(F.lit(1)).alias("_n"))
               .where(F.col("_n") > 1).drop("_n"))
@@ -203,9 +215,10 @@ def kept_pages(pages: DataFrame, measured: bool = True, scratch: str | None = No
     return single.unionByName(repeated).select(*PAGE_COLUMNS)
 
 
-def kept_items(pages: DataFrame, minutes: int = 5, measured: bool = True, scratch: str | None = None) -> DataFrame:
+def kept_items(pages: DataFrame, minutes: int = 5, measured: bool = True, scratch: str | None = None,
+               rows: DataFrame | None = None) -> DataFrame:
     """Items of a poll job: identical pages once, pages before each poll's stop, stamped."""
-    return stamp_slot(unnest_pages(kept_pages(pages, measured, scratch)), minutes)
+    return stamp_slot(unnest_pages(kept_pages(pages, measured, scratch, rows)), minutes)
 
 
 def slot_coverage(pages: DataFrame, minutes: int = 5, scratch: str | None = None) -> DataFrame:

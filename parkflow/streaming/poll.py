@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from parkflow.operators.messages import encode_messages
-from parkflow.operators.pages import kept_items, poll_counts
+from parkflow.operators.common import materialize
+from parkflow.operators.pages import kept_items, page_rows, poll_counts
 from parkflow.schemas import PAGE_SCHEMA
 from parkflow.session import fresh_dir, path_exists, remove_folder
 from parkflow.sinks.messages import write_messages
@@ -21,9 +22,10 @@ from parkflow.sinks.messages import write_messages
 MESSAGE_EXTRA = ("feed", "poll_ts", "dt", "id", "development", "location", "availableLots", "lotType")
 
 
-def poll_messages(pages: DataFrame, minutes: int = 5, scratch: str | None = None) -> DataFrame:
+def poll_messages(pages: DataFrame, minutes: int = 5, scratch: str | None = None,
+                  rows: DataFrame | None = None) -> DataFrame:
     """Messages of a batch of landed pages: feed, poll_ts, the six reading fields, key, value."""
-    items = kept_items(pages, minutes, scratch=scratch)
+    items = kept_items(pages, minutes, scratch=scratch, rows=rows)
     return encode_messages(items.select(*MESSAGE_EXTRA))
 
 
@@ -40,14 +42,15 @@ def publish_batch(pages: DataFrame, batch_id: int, messages_path: str, counts_pa
     try:
         counts_dir = f"{counts_path}/batch={batch_id}"
         if not _committed(counts_dir):
-            messages = poll_messages(pages, minutes, scratch)
+            rows = materialize(page_rows(pages), "page-rows", scratch)
+            messages = poll_messages(pages, minutes, scratch, rows)
             if fmt == "folder":
                 target = f"{messages_path}/batch={batch_id}"
                 if not _committed(target):
                     write_messages(messages, target, "folder", options, extra_columns=MESSAGE_EXTRA)
             else:
                 write_messages(messages, messages_path, fmt, options)
-            poll_counts(pages, scratch).write.mode("append").parquet(counts_dir)
+            poll_counts(pages, scratch, rows=rows).write.mode("append").parquet(counts_dir)
     finally:
         pages.unpersist()
         remove_folder(scratch)
