@@ -1,25 +1,24 @@
 """Allow and block rules for web addresses, looked up in a memory-mapped digest array.
 
 A rule names a host and the beginning of a path. The rules become a sorted array of 64-bit
-digests plus their full texts, in files that Spark copies to every machine once and that
-all workers of a machine map into memory. An address is probed with every rule text that
+digests plus their full texts, in files under the shared working folder that the workers map
+into memory. An address is probed with every rule text that
 could fit it, by vectorised binary search, and a hit only counts if the full texts agree.
 """
 
 from __future__ import annotations
 
-import os
+import io
 import tempfile
-import uuid
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.llm.batches import map_columns, ragged
+from parkflow.session import fresh_dir
 
 SCHEMA = "page_id long, host string, path string, rule string, verdict string"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -37,13 +36,14 @@ def path_of(url):
 
 
 class RuleFiles:
-    """The rules as files that every executor gets a copy of.
+    """The rules as array files that every worker can map into memory.
 
     ``rules`` are (verdict, host, path) triples; of repeated (host, path) pairs the last one
-    holds. The list is built on the driver, so it has to fit there and on each machine's disk.
+    holds. The list is built on the driver, so it has to fit there.
     """
 
     def __init__(self, spark: SparkSession, rules: Iterable[tuple[str, str, str]]):
+        from pyarrow import fs
         import xxhash
 
         verdicts = {(host + path).encode(): (verdict, len(path.encode())) for verdict, host, path in rules}
@@ -56,15 +56,28 @@ class RuleFiles:
             "texts": np.frombuffer(b"".join(texts) + b"\0", np.uint8),
             "verdict": np.array([self.verdicts.index(verdicts[t][0]) for t in texts], np.int32),
         }
-        self.name = f"url-rules-{uuid.uuid4().hex[:12]}"
-        with tempfile.TemporaryDirectory() as folder:
-            for part, values in arrays.items():
-                np.save(path := os.path.join(folder, f"{self.name}-{part}.npy"), values)
-                spark.sparkContext.addFile(path)
+        self.folder = fresh_dir(spark, "url-rules")
+        filesystem, root = fs.FileSystem.from_uri(self.folder)
+        for part, values in arrays.items():
+            np.save(data := io.BytesIO(), values)
+            with filesystem.open_output_stream(f"{root}/{part}.npy") as out:
+                out.write(data.getvalue())
 
     def open(self) -> dict[str, np.ndarray]:
-        return {part: np.load(SparkFiles.get(f"{self.name}-{part}.npy"), mmap_mode="r")
-                for part in ("digests", "bounds", "texts", "verdict")}
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(self.folder)
+        parts = ("digests", "bounds", "texts", "verdict")
+        if isinstance(filesystem, fs.LocalFileSystem):
+            return {part: np.load(f"{root}/{part}.npy", mmap_mode="r") for part in parts}
+        found = {}
+        for part in parts:
+            # A mapped file stays readable after its name is gone.
+            with tempfile.NamedTemporaryFile() as copy, filesystem.open_input_stream(f"{root}/{part}.npy") as stream:
+                copy.write(stream.read())
+                copy.flush()
+                found[part] = np.load(copy.name, mmap_mode="r")
+        return found
 
     def candidates(self, host: bytes, path: bytes) -> list[bytes]:
         """Every rule text that could fit an address, the longest first."""
