@@ -3,24 +3,27 @@
 Each document's set of shingles is hashed once into a fixed number of slots, and empty slots
 borrow from filled ones in an order that is the same for all documents. Bands of slots put
 likely pairs into buckets. In a bucket, all documents are compared with one centre only,
-on their full sets. Where that leaves a bucket in several groups, more centres follow, until
-no link between two groups can be missing.
+on their full sets. Where that leaves a bucket in several groups, links may still be missing
+between these. Such documents are gathered by centre, in blocks of bounded size, and each
+one outside a block's largest group is compared with the rest of its block.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parkflow.llm.batches import map_columns, ragged
+from parkflow.llm.batches import map_columns
 from parkflow.llm.components import components, stored
 from parkflow.llm.words import CHUNK_BYTES, Words, mix, runs
 
-#: Slots per band, and bands. Two sets that share 80 % fall into no common bucket once in ten million times.
-ROWS, BANDS = 5, 40
+#: Slots per band, and bands. Two sets that share 80 % miss each other in all bands about once in a million times.
+ROWS, BANDS = 8, 72
 SLOTS = ROWS * BANDS
+#: Documents compared at once where a centre did not settle a bucket.
+BLOCK = 2048
 
 SIGNED = "doc_id long, n_shingles long, low long, high long, bands array<long>"
 
@@ -104,6 +107,48 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", shared.alias("shared"), sizes.alias("sizes")).where(f"100 * shared >= {percent} * (sizes - shared)").select("a", "b")
 
 
+def links_across(percent: int):
+    """For a block of documents, the links between those of different groups."""
+    def run(table: pa.Table) -> pa.Table:
+        docs, component = np.asarray(table["doc"]), np.unique(np.asarray(table["component"]), return_inverse=True)[1]
+        sets = pa.concat_arrays(table["shingles"].chunks)
+        sizes = np.asarray(sets.value_lengths()).astype(np.int64)
+        owner, bounds = np.repeat(np.arange(len(docs)), sizes), np.concatenate([[0], np.cumsum(sizes)])
+        numbers = np.unique(np.asarray(sets.flatten()), return_inverse=True)[1]
+        # Only shingles of several documents can be shared.
+        common = np.bincount(numbers)[numbers] > 1
+        kept_numbers, kept_owner = numbers[common], owner[common]
+        wanted, found = np.zeros(int(numbers.max(initial=0)) + 1, bool), []
+        for doc in np.flatnonzero(component != np.bincount(component).argmax()):
+            own = numbers[bounds[doc]:bounds[doc + 1]]
+            wanted[own] = True
+            shared = np.bincount(kept_owner[wanted[kept_numbers]], minlength=len(docs))
+            wanted[own] = False
+            linked = (100 * shared >= percent * (sizes + sizes[doc] - shared)) & (component != component[doc])
+            found += [(docs[doc], other) for other in docs[linked]]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def missing_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of a bucket that its centre left in different groups.
+
+    ``members`` has bucket, doc, centre and component. A centre with many such documents has
+    them in several blocks, and every two blocks meet once.
+    """
+    several = members.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.count("*").alias("n"))
+    several = several.where("one <> other and n > 2").select("bucket")
+    apart = stored(members.join(several, "bucket").select("centre", "doc", "component").distinct(), "unsettled")
+    blocks = apart.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
+    met = apart.join(blocks, "centre").withColumn("own", own).withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    met = met.join(sets.withColumnRenamed("doc_id", "doc"), "doc").select(
+        "centre", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"), "doc", "component", "shingles")
+    return met.groupBy("centre", "low", "high").applyInArrow(links_across(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: the size of its shingle set, its group and whether it is the one to keep.
 
@@ -124,27 +169,13 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80, doc_id:
     weight = members.groupBy("doc").agg(F.sum("size").alias("weight"))
     sets = stored(map_columns(source.join(weight.select(F.col("doc").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"]),
                               shingle_sets(length), "doc_id long, shingles array<long>", CHUNK_BYTES), "shingles")
-    members = members.join(weight, "doc").withColumn("component", F.col("doc"))
-    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "doc")
-
-    links, groups, first, last = None, None, 1, 1
-    while True:
-        centres = members.withColumn("rank", F.row_number().over(order)).where(F.col("rank").between(first, last))
-        centres = centres.select("bucket", F.col("doc").alias("centre"), F.col("component").alias("of_centre"))
-        pairs = members.join(centres, "bucket").where("doc <> centre and component <> of_centre")
-        pairs = pairs.select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
-        found = stored(confirmed(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        groups = components(links)
-        known = groups.select(F.col("node").alias("doc"), F.col("component").alias("now"))
-        members = members.drop("now").join(known, "doc", "left").withColumn("component", F.coalesce("now", "doc")).drop("now")
-        # A bucket is settled when all its documents are in one group or all have been centres.
-        open_buckets = members.groupBy("bucket").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.first("size").alias("n"))
-        open_buckets = open_buckets.where(f"one <> other and n > {last + 1}").select("bucket")
-        members = stored(members.join(open_buckets, "bucket", "left_semi"), "buckets")
-        if members.isEmpty():
-            break
-        first, last = last + 1, last * 8
+    centres = members.join(weight, "doc").groupBy("bucket").agg(F.max_by("doc", "weight").alias("centre"))
+    members = stored(members.join(centres, "bucket").select("bucket", "doc", "centre"), "buckets")
+    pairs = members.where("doc <> centre").select(F.least("doc", "centre").alias("a"), F.greatest("doc", "centre").alias("b")).distinct()
+    links = stored(confirmed(pairs, sets, percent), "links")
+    known = components(links).withColumnRenamed("node", "doc")
+    members = members.join(known, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    groups = components(links.union(missing_links(members, sets, percent)))
     by_class = classes.select("low", "high", "n_shingles", "doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     by_class = by_class.select("low", "high", "n_shingles", F.coalesce("component", "doc").alias("component_id"))
     joined = signed.select("doc_id", "n_shingles", "low", "high").join(by_class, ["low", "high", "n_shingles"], "left")
