@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from parkflow.plans import exports, history, messages, pages, views
+from parkflow.plans import exports, history, messages, pages, sites, views
 
-MODULES = (pages, messages, views, exports, history)
+MODULES = (pages, messages, views, exports, history, sites)
 
 
 def jobs() -> dict:

@@ -1,4 +1,4 @@
-"""Message payload codec: readings as six-field JSON objects in UTF-8 bytes."""
+"""Strict JSON parsing, and the message payload codec: readings as six-field JSON objects in UTF-8 bytes."""
 
 from __future__ import annotations
 
@@ -8,26 +8,35 @@ from pyspark.sql import types as T
 
 from parkflow.schemas import READING_FIELDS, READING_SCHEMA
 
-CORRUPT = "_corrupt_record"
-CHECKED_READING_SCHEMA = T.StructType(READING_SCHEMA.fields + [T.StructField(CORRUPT, T.StringType())])
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_one(text: Column, schema: T.DataType) -> Column:
+    """The text as a value of ``schema``; null unless it is exactly one JSON value of that kind.
+
+    Spark's parser ignores what follows the first value. Inside an array it does not, except
+    after a bracket that closes the array early, so such texts are parsed inside an object too.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT)
+    inside = F.from_json(F.concat(F.lit('{"one":'), text, F.lit("}")), T.StructType([T.StructField("one", schema)]), STRICT)["one"]
+    whole = F.when(text.rlike(r"[}\]\"0-9a-z]\s*\]"), inside.isNotNull()).otherwise(F.lit(True))
+    return F.when((F.size(listed) == 1) & whole, F.get(listed, F.lit(0)))
+
+
 def parse_payload(value) -> Column:
-    """The payload parsed once: the six reading fields plus ``_corrupt_record``, which is
-    set when the text is not one JSON object (the struct is null for empty text)."""
-    return F.from_json(_col(value).cast("string"), CHECKED_READING_SCHEMA,
-                       {"columnNameOfCorruptRecord": CORRUPT})
+    """The six reading fields of a payload; null when it is not the text of one JSON object."""
+    return parse_one(_col(value).cast("string"), READING_SCHEMA)
 
 
 def is_bad_parsed(value, parsed) -> Column:
     """Bad-message test from a value and its :func:`parse_payload` result."""
     v, r = _col(value), _col(parsed)
     return v.isNotNull() & (~F.coalesce(F.is_valid_utf8(v.cast("string")), F.lit(False))
-                            | r.isNull() | r[CORRUPT].isNotNull())
+                            | r.isNull())
 
 
 def encode_payload(*fields) -> Column:

@@ -59,15 +59,15 @@ def floor_epoch(epoch_s, minutes: int = 5) -> Column:
     return s - F.pmod(s, F.lit(minutes * 60))
 
 
-# An ISO-8601 instant ends in a clock time followed by its zone: Z or a numeric offset.
-ZONED_TEXT = r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# An ISO-8601 instant has a date, and ends in a clock time followed by its zone: Z or a numeric offset.
+ZONED_TEXT = r"^\s*[0-9]{4,}-[0-9]{1,2}-[0-9]{1,2}[T ].*[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def parse_instant(text) -> Column:
     """ISO-8601 text with Z or an offset (optional fraction) to epoch seconds; null if unreadable.
 
-    Text without a zone is not an instant and gives null, rather than being read in
-    the session's zone.
+    Text without a date or a zone is not an instant and gives null, rather than being
+    read as of today or in the session's zone.
     """
     t = _col(text)
     return F.when(t.rlike(ZONED_TEXT), F.unix_seconds(F.try_to_timestamp(t)))
@@ -104,7 +104,7 @@ def directory_key_epoch(key, tz: str = "Asia/Singapore") -> Column:
 
 
 # Names in Python's zone database that the JVM's zone rules do not accept as region ids.
-NOT_JVM_ZONES = ("EST", "Factory", "GMT+0", "GMT-0", "HST", "MST", "ROC", "localtime")
+NOT_JVM_ZONES = ("Factory", "ROC", "localtime")
 
 
 def known_zone_names() -> list[str]:

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from parkflow.functions.json import parse_one
 from parkflow.functions.time import epoch_seconds, iso_utc_text, slot_epoch
 from parkflow.operators.common import compute_once, materialize
-from parkflow.schemas import ITEM_FIELDS, PAGE_BODY_SCHEMA
+from parkflow.schemas import ITEM_FIELDS, ITEM_SCHEMA, PAGE_BODY_SCHEMA
 
 POLL_KEY = ("feed", "poll_ts")
 PAGE_COLUMNS = ("feed", "poll_ts", "skip", "fetched_at", "status", "body", "error")
@@ -29,17 +31,18 @@ ITEM_TO_READING = {
 
 
 def page_items(body="body") -> Column:
-    """The page's ``value`` array of items, null when the page is failed."""
+    """The page's ``value`` array, each item as JSON text; null when the page is failed."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, PAGE_BODY_SCHEMA)["value"]
+    return parse_one(b, PAGE_BODY_SCHEMA)["value"]
 
 
 def page_failure(body="body") -> Column:
     """Why a page failed: 'error' (no body), 'malformed' (not JSON), 'no_value', else null."""
     b = F.col(body) if isinstance(body, str) else body
     return (F.when(b.isNull(), F.lit("error"))
-            .when(F.try_parse_json(b).isNull(), F.lit("malformed"))
-            .when(page_items(b).isNull(), F.lit("no_value")))
+            .when(page_items(b).isNotNull(), F.lit(None))
+            .when(parse_one(b, T.StringType()).isNull() & (F.trim(b) != "null"), F.lit("malformed"))
+            .otherwise(F.lit("no_value")))
 
 
 def _ends_poll(items: Column) -> Column:
@@ -69,36 +72,15 @@ def trim_pages(pages: DataFrame, measured: bool = True, scratch: str | None = No
             .select(*pages.columns))
 
 
-def distinct_pages(pages: DataFrame, measured: bool = True, scratch: str | None = None) -> DataFrame:
-    """Identical landed page rows (a page landed twice) count once.
-
-    Only rows that have a copy are shuffled: copies are found on a narrow projection
-    (the page's columns with the body replaced by its SHA-256 digest), rows without a
-    copy pass through untouched, and the rows with copies are de-duplicated exactly on
-    all columns (so a digest collision can never merge two different pages). With
-    ``measured`` the table of copied pages is written first so the planner sizes it
-    before choosing between a broadcast and a shuffle join.
-    """
-    keys = [c for c in PAGE_COLUMNS if c != "body"]
-    digest = F.sha2(F.col("body"), 256)
-    tagged = pages.withColumn("_digest", digest)
-    copies = (tagged.groupBy(*keys, "_digest").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).drop("_n"))
-    if measured:
-        copies = materialize(copies, "page-copies", scratch)
-    on = [tagged[c].eqNullSafe(copies[c]) for c in keys + ["_digest"]]
-    single = tagged.join(copies, on, "left_anti")
-    repeated = tagged.join(copies, on, "left_semi").dropDuplicates()
-    return single.unionByName(repeated).select(*pages.columns)
-
-
 def unnest_pages(pages: DataFrame) -> DataFrame:
     """One row per item of each page's ``value`` array, with its 0-based position.
 
     Every input row counts, repeats included; failed pages give no rows. Strings pass
-    unchanged and JSON numbers become their decimal text.
+    unchanged and JSON numbers become their decimal text. An element that is no object
+    gives a row of nulls.
     """
-    exploded = pages.select(*POLL_KEY, "skip", F.posexplode(page_items()).alias("item_index", "_item"))
+    exploded = compute_once(pages.select(*POLL_KEY, "skip", F.posexplode(page_items()).alias("item_index", "_text")),
+                            _item=F.from_json("_text", ITEM_SCHEMA))
     return exploded.select(
         *POLL_KEY, "skip", F.col("item_index").cast("int").alias("item_index"),
         *[F.col("_item")[f].alias(ITEM_TO_READING[f]) for f in ITEM_FIELDS])
@@ -236,11 +218,15 @@ def slot_coverage(pages: DataFrame, minutes: int = 5, scratch: str | None = None
     per_slot = stamp_slot(per_poll, minutes).groupBy("dt").agg(
         F.count(F.lit(1)).alias("n_polls"), F.sum("_pages").alias("n_pages"),
         F.sum("fetched").alias("fetched"), F.max(F.col("truncated").cast("int")).alias("_trunc"))
-    step = minutes * 60
+    # The grid restarts every hour, so the axis is built hour by hour; the last slot of an
+    # hour may lie in the next one.
     epoch = F.unix_seconds(F.to_timestamp("dt"))
     bounds = per_slot.agg(F.min(epoch).alias("_lo"), F.max(epoch).alias("_hi"))
-    axis = bounds.select(F.explode(F.sequence("_lo", "_hi", F.lit(step))).alias("_s")).select(
-        iso_utc_text(F.col("_s")).alias("dt"))
+    hours = bounds.select("_lo", "_hi", F.explode(F.sequence(F.col("_lo") - F.pmod("_lo", F.lit(3600)) - 3600, F.col("_hi"), F.lit(3600))).alias("_h"))
+    last = (59 * 2 + minutes) // (2 * minutes)
+    steps = hours.select("_lo", "_hi", "_h", F.explode(F.sequence(F.lit(0), F.lit(last))).alias("_k"))
+    slots = steps.select("_lo", "_hi", (F.col("_h") + F.col("_k") * (minutes * 60)).alias("_s"))
+    axis = slots.where(F.col("_s").between(F.col("_lo"), F.col("_hi"))).select(iso_utc_text(F.col("_s")).alias("dt")).distinct()
     return (axis.join(per_slot, "dt", "left")
             .select("dt", F.coalesce("n_polls", F.lit(0)).cast("long").alias("n_polls"),
                     F.coalesce("n_pages", F.lit(0)).cast("long").alias("n_pages"),

@@ -14,7 +14,8 @@ HISTORY_COLUMNS = HISTORY_CSV_COLUMNS + ("_dt",)
 
 ITEM_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in ITEM_FIELDS])
 
-PAGE_BODY_SCHEMA = T.StructType([T.StructField("value", T.ArrayType(ITEM_SCHEMA))])
+# Items stay text at first, so that an odd one does not spoil its page.
+PAGE_BODY_SCHEMA = T.StructType([T.StructField("value", T.ArrayType(T.StringType()))])
 
 READING_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in READING_FIELDS])
 
@@ -54,8 +55,3 @@ FEATURE_SCHEMA = T.StructType([
         T.StructField("coordinates", T.ArrayType(T.StringType())),
     ])),
 ])
-
-COLLECTION_SCHEMA = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("features", T.ArrayType(FEATURE_SCHEMA)),
-])

@@ -12,8 +12,8 @@ in an ``AccountKey`` header, never logged or stored in offsets) or folders of pa
 files for replay: ``<folder>/<skip>.json`` holds a body, ``<skip>.error`` a transport
 error, and a missing file is a failed request.
 
-As a stream, offsets count polls. For folder endpoints a poll is a sub-folder, taken in
-name order. For URLs an offset is a poll interval since the epoch: each micro-batch
+As a stream, offsets count polls, for each folder endpoint on its own: one that lags
+behind loses nothing. Its polls are its sub-folders, taken in name order. For URLs an offset is a poll interval since the epoch: each micro-batch
 reads one live snapshot stamped with the interval it ends at, so a retried batch may
 see newer data (keep the landed pages as the replayable record).
 """
@@ -83,9 +83,9 @@ class StridePartition(InputPartition):
         self.first, self.stride = first, stride
 
 
-def _read_stride(p: StridePartition, page_size: int, key: str | None, timeout: float, max_pages: int):
+def _read_stride(p: StridePartition, page_size: int, key: str | None, timeout: float):
     index = p.first
-    while index < max_pages:
+    while True:
         skip = index * page_size
         status, body, error = fetch_page(p.endpoint, skip, key, timeout)
         yield (p.feed, p.poll_ts, skip, _now(), status, body, error)
@@ -102,7 +102,6 @@ class _Settings:
         self.page_size = int(options.get("page_size", 500))
         self.stride = int(options.get("partitions_per_endpoint", 4))
         self.timeout = float(options.get("timeout_seconds", 5))
-        self.max_pages = int(options.get("max_pages", 1_000_000))
         self.key = options.get("account_key")
 
 
@@ -130,11 +129,11 @@ class FeedReader(DataSourceReader):
         return parts
 
     def read(self, partition):
-        yield from _read_stride(partition, self.s.page_size, self.s.key, self.s.timeout, self.s.max_pages)
+        yield from _read_stride(partition, self.s.page_size, self.s.key, self.s.timeout)
 
 
 class FeedStreamReader(DataSourceStreamReader):
-    """Offsets count polls; poll ``k`` of a folder endpoint is its ``k``-th sub-folder."""
+    """Offsets count the polls of each endpoint; poll ``k`` of a folder is its ``k``-th sub-folder."""
 
     def __init__(self, options: dict):
         self.s = _Settings(options)
@@ -152,12 +151,12 @@ class FeedStreamReader(DataSourceStreamReader):
 
     def initialOffset(self):
         # A live feed starts with the current interval; a replayed one with its first poll.
-        return {"poll": self._interval_now() - 1 if self._live() else 0}
+        return {"poll": self._interval_now() - 1} if self._live() else {e: 0 for e in self.s.endpoints}
 
     def latestOffset(self):
         if self._live():
             return {"poll": self._interval_now()}
-        return {"poll": max(len(self._polls(e)) for e in self.s.endpoints)}
+        return {e: len(self._polls(e)) for e in self.s.endpoints}
 
     def partitions(self, start, end):
         if self._live():
@@ -166,18 +165,16 @@ class FeedStreamReader(DataSourceStreamReader):
             return [StridePartition(f, e, poll_ts, i, self.s.stride)
                     for f, e in zip(self.s.feeds, self.s.endpoints) for i in range(self.s.stride)]
         parts = []
-        for k in range(start["poll"], end["poll"]):
-            for feed, endpoint in zip(self.s.feeds, self.s.endpoints):
-                polls = self._polls(endpoint)
-                if k >= len(polls):
-                    continue
+        for feed, endpoint in zip(self.s.feeds, self.s.endpoints):
+            polls = self._polls(endpoint)
+            for k in range(start.get(endpoint, 0), end.get(endpoint, 0)):
                 target = os.path.join(endpoint, polls[k])
                 poll_ts = _poll_time(target, k, self.interval)
                 parts += [StridePartition(feed, target, poll_ts, i, self.s.stride) for i in range(self.s.stride)]
         return parts
 
     def read(self, partition):
-        yield from _read_stride(partition, self.s.page_size, self.s.key, self.s.timeout, self.s.max_pages)
+        yield from _read_stride(partition, self.s.page_size, self.s.key, self.s.timeout)
 
     def commit(self, end):
         pass

@@ -1,22 +1,23 @@
 """Poll job: landed feed pages to one stamped JSON message per car-park item.
 
-Pages are landed raw first (one file per poll, so each poll is whole within a batch);
-each micro-batch removes repeated pages, cuts every poll at its first failed or empty
-page, stamps the slot, publishes the messages and appends the per-poll counts. Output
-of batch N goes to ``batch=N`` folders and is skipped when that batch was already
-committed, so a replay after a restart publishes nothing twice.
+Pages are landed raw first (:func:`land_polls`: one file per poll, so each poll is whole
+within a batch); each micro-batch removes repeated pages, cuts every poll at its first
+failed or empty page, stamps the slot, publishes the messages and stores the per-poll
+counts. Output of batch N replaces the ``batch=N`` folders, so a message folder holds
+everything once after a replay. A Kafka topic gets a replayed batch again (at least once).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from parkflow.operators.messages import encode_messages
 from parkflow.operators.common import materialize
 from parkflow.operators.pages import kept_items, page_rows, poll_counts
 from parkflow.schemas import PAGE_SCHEMA
-from parkflow.session import fresh_dir, path_exists, remove_folder
+from parkflow.session import fresh_dir, remove_folder
 from parkflow.sinks.messages import write_messages
 
 MESSAGE_EXTRA = ("feed", "poll_ts", "dt", "id", "development", "location", "availableLots", "lotType")
@@ -29,10 +30,6 @@ def poll_messages(pages: DataFrame, minutes: int = 5, scratch: str | None = None
     return encode_messages(items.select(*MESSAGE_EXTRA))
 
 
-def _committed(path: str) -> bool:
-    return path_exists(f"{path}/_SUCCESS")
-
-
 def publish_batch(pages: DataFrame, batch_id: int, messages_path: str, counts_path: str,
                   minutes: int = 5, fmt: str = "folder", options: dict | None = None) -> None:
     """One micro-batch of the poll job; safe to call again for the same batch."""
@@ -40,28 +37,35 @@ def publish_batch(pages: DataFrame, batch_id: int, messages_path: str, counts_pa
     pages = pages.persist()
     scratch = fresh_dir(spark, f"poll-batch-{batch_id}")
     try:
-        counts_dir = f"{counts_path}/batch={batch_id}"
-        if not _committed(counts_dir):
-            rows = materialize(page_rows(pages), "page-rows", scratch)
-            messages = poll_messages(pages, minutes, scratch, rows)
-            if fmt == "folder":
-                target = f"{messages_path}/batch={batch_id}"
-                if not _committed(target):
-                    write_messages(messages, target, "folder", options, extra_columns=MESSAGE_EXTRA)
-            else:
-                write_messages(messages, messages_path, fmt, options)
-            poll_counts(pages, scratch, rows=rows).write.mode("append").parquet(counts_dir)
+        rows = materialize(page_rows(pages), "page-rows", scratch)
+        messages = poll_messages(pages, minutes, scratch, rows)
+        if fmt == "folder":
+            write_messages(messages, f"{messages_path}/batch={batch_id}", "folder", options, MESSAGE_EXTRA, "overwrite")
+        else:
+            write_messages(messages, messages_path, fmt, options)
+        poll_counts(pages, scratch, rows=rows).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
     finally:
         pages.unpersist()
         remove_folder(scratch)
 
 
+def land_polls(pages: DataFrame, landing: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write a stream of whole polls, such as :func:`parkflow.sources.feed.poll_feed`, one file per poll.
+
+    The sink's commit log keeps a replayed batch from landing twice.
+    """
+    poll = F.sha1(F.to_json(F.struct("feed", F.unix_micros("poll_ts").alias("poll_ts"))))
+    return (pages.withColumn("poll", poll).repartition("poll").writeStream.format("parquet").partitionBy("poll")
+            .option("path", landing).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 minutes"})).start())
+
+
 def read_landed_pages(spark: SparkSession, landing: str, polls_per_batch: int | None = None) -> DataFrame:
     """Landed pages as a stream; one file per poll, so ``polls_per_batch`` bounds a batch."""
     reader = spark.readStream.schema(PAGE_SCHEMA)
     if polls_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(polls_per_batch))
-    return reader.parquet(landing)
+    return reader.parquet(landing).select(*PAGE_SCHEMA.names)
 
 
 def start_poll_job(pages: DataFrame, messages_path: str, counts_path: str, checkpoint: str,

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("feed_pages", "feed_messages", "lot_history", "view_requests", "color_stops")
+TABLES = ("feed_pages", "feed_messages", "lot_history", "view_requests", "color_stops", "lot_type_history")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -37,6 +37,8 @@ def _norm(v):
             return ("json", _canon(json.loads(v)))
         except Exception:
             return v
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):

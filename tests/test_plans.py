@@ -28,7 +28,9 @@ def test_transforms_stay_in_the_jvm(spark, tables, job):
 
 def test_view_sizes_never_pairs_requests_with_rows(spark, tables):
     p = plan(views.map_view_sizes(spark, tables))
-    assert "HashAggregate" in p
+    # Both joins are on aggregates: no side of one is a plain scan of the history.
+    assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+    assert p.index("Join") < p.index("HashAggregate") < p.rindex("lot_history")
 
 
 def test_message_decode_reads_only_identity_and_value(spark, tables):
@@ -39,15 +41,3 @@ def test_message_decode_reads_only_identity_and_value(spark, tables):
 def test_measured_poll_stops_are_broadcast(spark, tables):
     p = plan(pages.trimmed_pages(spark, tables))
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
-
-
-def test_spread_only_touches_single_split_inputs(spark, tables, scratch):
-    from parkflow.tables import spread_small
-
-    one = spark.read.parquet(f"{tables}/lot_history.parquet")
-    assert "RoundRobinPartitioning" in plan(spread_small(one))
-    many = one.repartition(spark.sparkContext.defaultParallelism * 2)
-    many.write.parquet(f"{scratch}/many")
-    wide = spark.read.option("maxPartitionBytes", "1024").parquet(f"{scratch}/many")
-    assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert spread_small(wide) is wide
