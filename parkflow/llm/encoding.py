@@ -22,7 +22,7 @@ SPACE = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]"
 #: How byte-level vocabularies without a pattern of their own split a text into words.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces remembered between batches; beyond that the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 def byte_letters() -> dict[int, int]:
