@@ -10,6 +10,7 @@ a space could change the ids are encoded whole.
 from __future__ import annotations
 
 import json
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from parkflow.llm.batches import ragged
 SPACE = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]"
 #: How byte-level vocabularies without a pattern of their own split a text into words.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Marks that often follow a word.
+MARKS = ".,;:!?"
 #: Pieces remembered between batches; beyond that the memory starts anew.
 REMEMBERED = 1_000_000
 
@@ -91,23 +94,35 @@ class PieceEncoder:
         """The ids of every piece on its own."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known, found = self.known, []
-        for piece in pieces.to_pylist():
-            ids = known.get(piece)
-            if ids is None:
-                ids = known[piece] = np.array(self.piece_ids(piece), np.uint32).tobytes()
-            found.append(ids)
+        known, piece_ids = self.known, self.piece_ids
+        found = [known.get(piece) or piece_ids(piece) for piece in pieces.to_pylist()]
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         return np.frombuffer(b"".join(found), np.uint32), np.concatenate([[0], np.cumsum(lengths)])
 
-    def piece_ids(self, piece: str) -> list[int]:
-        if any(mark in piece for mark in self.special):
-            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+    def piece_ids(self, piece: str) -> bytes:
+        """The ids of a piece, 4 bytes each.
+
+        A mark behind a word and a line break between two words are words of their own, so
+        such pieces are put together from what is known of their parts.
+        """
+        ids = self.known.get(piece)
+        if ids is not None:
+            return ids
         word = piece[1:] if self.spaces and piece[:1] == " " else piece
-        if word.isalpha() and max(word) < "\u0130":
-            words = [piece if self.spaces else piece.lower()]
+        if word.isalpha() and (word.isascii() or max(word) < "\u0130"):
+            ids = self.word_ids(piece if self.spaces else piece.lower())
+        elif (core := word.rstrip(MARKS)) != word and core.isalpha():
+            ids = self.piece_ids(piece[:len(piece) - len(word) + len(core)]) + self.word_ids(word[len(core):])
+        elif len(lines := word.split("\n")) == 2 and all(line.rstrip(MARKS).isalpha() for line in lines):
+            ids = self.piece_ids(piece[:-len(lines[1]) - 1]) + self.word_ids("\n") + self.piece_ids(lines[1])
+        elif any(mark in piece for mark in self.special):
+            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
         else:
             normal = self.tokenizer.normalizer
-            words = self.words.findall(normal.normalize_str(piece) if normal else piece)
-        tokenize = self.tokenizer.model.tokenize
-        return [t.id for w in words for t in tokenize(w.encode().decode("latin-1").translate(self.letters))]
+            ids = b"".join(map(self.word_ids, self.words.findall(normal.normalize_str(piece) if normal else piece)))
+        self.known[piece] = ids
+        return ids
+
+    def word_ids(self, word: str) -> bytes:
+        letters = word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters)]).tobytes()
