@@ -135,5 +135,6 @@ def read_records(files: DataFrame, folder: str) -> DataFrame:
 
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("part", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("part_start"))
-    records = files.repartition("file").mapInArrow(read, READ).join(starts, "part")
+    # A fixed number of partitions: the list is small, so adaptive execution would read all files in one task.
+    records = files.repartitionByRange(max(files.count(), 1), "part").mapInArrow(read, READ).join(starts, "part")
     return records.select("doc_id", (F.col("part_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
