@@ -44,3 +44,24 @@ def expired_files_by_slot(history: DataFrame, as_of, hours: float = 3, tz: str =
     bound = slot_seconds(as_of) - int(hours * 3600)
     files = history.where(F.col("_dt").isNotNull()).select("file_path", "_dt").distinct()
     return files.where(directory_key_epoch("_dt", tz) < F.lit(bound))
+
+
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def compare_with_log(expected: DataFrame, stored: DataFrame) -> DataFrame:
+    """Readings that occur a different number of times in the message log and in the history.
+
+    A missing reading has more in ``in_log``, a surplus one more in ``in_history``, and an
+    altered one shows as one of each. Slot keys are not compared. Surrounding white space
+    and the difference between empty and null are lost in CSV, so they do not count.
+    Each side is counted before rows travel, so a reading sent very often is no burden.
+    """
+    readings = HISTORY_COLUMNS[:-1]
+
+    def side(rows: DataFrame, in_log: int) -> DataFrame:
+        text = [F.nullif(F.btrim(F.col(c), F.lit(WHITE_SPACE)), F.lit("")).alias(c) for c in readings]
+        return rows.select(*text, F.lit(in_log).alias("log"), F.lit(1 - in_log).alias("history"))
+
+    both = side(expected, 1).unionByName(side(stored, 0))
+    return both.groupBy(*readings).agg(F.sum("log").alias("in_log"), F.sum("history").alias("in_history")).where("in_log <> in_history")

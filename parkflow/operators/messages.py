@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from parkflow.functions.json import encode_payload, is_bad_parsed, parse_payload
 from parkflow.functions.text import location_token
 from parkflow.functions.time import ZONED_TEXT, directory_key, parse_instant
-from parkflow.operators.common import compute_once
+from parkflow.operators.common import compute_once, materialize
 from parkflow.schemas import HISTORY_COLUMNS, READING_FIELDS
 
 MESSAGE_ID = ("partition", "offset")
@@ -58,8 +58,15 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
 
 
 def split_messages(messages: DataFrame, keep=MESSAGE_ID) -> tuple[DataFrame, DataFrame]:
-    """(decoded good messages, quarantined bad messages); together they hold every message once."""
-    return decode_messages(messages, on_error="drop", keep=keep), quarantine_messages(messages)
+    """(decoded good messages, quarantined bad messages); together they hold every message once.
+
+    The log is read and parsed once; both parts read the stored result.
+    """
+    columns = dict.fromkeys([*MESSAGE_ID, *keep])
+    parsed = materialize(_parsed(messages).select(
+        *columns, *[F.col("_r")[f].alias(f"_{f}") for f in READING_FIELDS], F.when(F.col("_bad"), F.col("value")).alias("_value"), "_bad"), "parsed-messages")
+    good = parsed.where("not _bad").select(*keep, *[F.col(f"_{f}").alias(f) for f in READING_FIELDS])
+    return good, parsed.where("_bad").select(*MESSAGE_ID, F.col("_value").alias("value"))
 
 
 def exclude_lot_types(readings: DataFrame, types=("Y",)) -> DataFrame:

@@ -50,3 +50,48 @@ def stuck_sensors(history: DataFrame, hours: float = 2) -> DataFrame:
         F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"), F.count("*").alias("slots"), F.first("counts").alias("counts"))
     long_enough = F.unix_seconds("last_slot") - F.unix_seconds("first_slot") >= int(hours * 3600)
     return runs.where(long_enough).select(*SERIES, "first_slot", "last_slot", "slots", "counts")
+
+
+def room_changes(history: DataFrame, n: int = 20) -> DataFrame:
+    """Each slot in which a series fills up (fewer than ``n`` free spaces) or has room again.
+
+    Judged by the highest count of a slot against the latest earlier slot with a count, so
+    late and repeated rows change nothing, and the first slot of a series is no change.
+    """
+    counts = counts_by_slot(history).where(F.size("counts") > 0).select(*SERIES, "slot", F.array_max("counts").alias("available"))
+    states = counts.withColumn("has_room", F.col("available") >= n)
+    before = F.lag("has_room").over(Window.partitionBy(*SERIES).orderBy("slot"))
+    return states.withColumn("before", before).where("has_room <> before").select(*SERIES, "slot", "has_room", "available")
+
+
+#: How much of the last hours' trend is carried on.
+DAMPING = 0.5
+
+
+def forecast_counts(history: DataFrame, ahead_minutes: int = 30, slot_minutes: int = 5) -> DataFrame:
+    """What each series was expected to have in every slot, known ``ahead_minutes`` before.
+
+    The forecast is the mean of the latest hour known by then, carried on by part of its
+    change from the hour before; without counts in that hour, the latest count known.
+    Slots after the last one are forecast as far ahead, with no actual count yet. A series
+    has a row from the time on that a count of it is known.
+    """
+    found = counts_by_slot(history)
+    spacing, ahead, hour = slot_minutes * 60, ahead_minutes * 60, 3600
+    known = F.collect_set(F.unix_seconds("slot"))
+    future = F.sequence(F.max(F.unix_seconds("slot")) + spacing, F.max(F.unix_seconds("slot")) + ahead, F.lit(spacing).cast("long"))
+    slots = found.agg(F.concat(known, F.coalesce(future, F.array().cast("array<long>")))).scalar()
+    every = found.select(*SERIES).distinct().select(*SERIES, F.explode(slots).alias("at"))
+    counts = found.select(*SERIES, F.unix_seconds("slot").alias("at"), F.array_max("counts").alias("actual"))
+    same = [every[c].eqNullSafe(counts[c]) for c in (*SERIES, "at")]
+    rows = every.join(counts, same, "left").select(*[every[c] for c in (*SERIES, "at")], "actual")
+    in_time = Window.partitionBy(*SERIES).orderBy("at")
+    latest = F.last("actual", ignorenulls=True).over(in_time.rangeBetween(Window.unboundedPreceding, -ahead))
+    last_hour = F.avg("actual").over(in_time.rangeBetween(spacing - ahead - hour, -ahead))
+    hour_before = F.avg("actual").over(in_time.rangeBetween(spacing - ahead - 2 * hour, -ahead - hour))
+    parts = rows.select("*", latest.alias("latest"), last_hour.alias("level"), hour_before.alias("earlier")).where("latest is not null")
+    # From the middle of the last hour to the forecast slot, in hours.
+    distance = (ahead + (hour - spacing) / 2) / hour
+    trend = F.coalesce(F.col("level") - F.col("earlier"), F.lit(0.0)) * DAMPING * distance
+    forecast = F.greatest(F.coalesce(F.col("level") + trend, F.col("latest").cast("double")), F.lit(0.0))
+    return parts.select(*SERIES, F.timestamp_seconds("at").alias("slot"), "actual", forecast.alias("forecast"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parkflow.operators import sites
+from parkflow.plans.defaults import MIN_AVAILABLE
 from parkflow.tables import read_table
 
 
@@ -20,3 +21,13 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unchanged_counts(spark: SparkSession, tables_dir: str, hours: float = 2) -> DataFrame:
     """Sites whose count has not changed for hours, a sign that their feed stopped updating."""
     return sites.stuck_sensors(_history(spark, tables_dir), hours)
+
+
+def room_alerts(spark: SparkSession, tables_dir: str, n: int = MIN_AVAILABLE) -> DataFrame:
+    """Each time a car park fills up or has room again."""
+    return sites.room_changes(_history(spark, tables_dir), n)
+
+
+def half_hour_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free spaces expected at each car park half an hour ahead, next to what came true."""
+    return sites.forecast_counts(_history(spark, tables_dir))

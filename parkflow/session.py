@@ -54,35 +54,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
-def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared checkpoint root, named for its purpose."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
-
+def storage(spark: SparkSession, path: str):
+    """The file system Spark itself uses for a path, and the path in full.
 
-def _filesystem(path: str):
-    from pyarrow import fs
-    if "://" in path or path.startswith("file:"):
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), path
+    So a path without a scheme lies where Spark's readers and writers look for it: on the
+    cluster's default file system, not on this machine's disk.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem, filesystem.makeQualified(target)
 
 
-def path_exists(path: str) -> bool:
-    from pyarrow import fs
-    filesystem, local = _filesystem(path)
-    return filesystem.get_file_info(local).type != fs.FileType.NotFound
+def fresh_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unused folder under the shared checkpoint root, named for its purpose."""
+    filesystem, path = storage(spark, f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}")
+    filesystem.mkdirs(path)
+    return path.toString()
 
 
-def remove_folder(path: str) -> None:
+def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder made by this package in the same run (parts, per-batch tables)."""
-    if path_exists(path):
-        filesystem, local = _filesystem(path)
-        filesystem.delete_dir(local)
+    filesystem, target = storage(spark, path)
+    filesystem.delete(target, True)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -97,9 +90,13 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get(conf_key, "false") == "true":
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    archive = shutil.make_archive(os.path.join(local, "parkflow"), "zip",
-                                  root_dir=os.path.dirname(package_dir), base_dir="parkflow")
-    spark.sparkContext.addPyFile(archive)
+    filesystem, target = storage(spark, f"{fresh_dir(spark, 'pyfiles')}/parkflow.zip")
+    with tempfile.TemporaryDirectory() as here:
+        archive = shutil.make_archive(os.path.join(here, "parkflow"), "zip",
+                                      root_dir=os.path.dirname(package_dir), base_dir="parkflow")
+        with open(archive, "rb") as packed:
+            out = filesystem.create(target)
+            out.write(packed.read())
+            out.close()
+    spark.sparkContext.addPyFile(target.toString())
     spark.conf.set(conf_key, "true")

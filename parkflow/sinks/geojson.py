@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parkflow.operators.geojson import COLLECTION_HEAD, COLLECTION_TAIL
 from parkflow.schemas import FEATURE_SCHEMA
-from parkflow.session import remove_folder
+from parkflow.session import remove_folder, storage
 
 
 def _assemble(parts_dir: str, target: str, head: str = COLLECTION_HEAD, tail: str = COLLECTION_TAIL):
@@ -31,9 +31,9 @@ def _assemble(parts_dir: str, target: str, head: str = COLLECTION_HEAD, tail: st
         from pyarrow import fs as pafs
 
         def resolve(path):
-            if "://" in path or path.startswith("file:"):
-                return pafs.FileSystem.from_uri(path)
-            return pafs.LocalFileSystem(), path
+            if path.startswith("file:"):
+                return pafs.LocalFileSystem(), path[len("file:"):]
+            return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
         filesystem, parts_path = resolve(parts_dir)
         _, target_path = resolve(target)
@@ -75,11 +75,12 @@ def publish_geojson(features: DataFrame, path: str, feature: str = "feature") ->
     part; readers opening ``path`` see the old or the new document.
     """
     spark = features.sparkSession
+    path = storage(spark, path)[1].toString()
     parts = f"{path}.parts-{uuid.uuid4().hex}"
     features.select(F.col(feature).alias("value")).sortWithinPartitions("value").write.text(parts)
     result = (spark.range(1).coalesce(1)
               .mapInPandas(_assemble(parts, path), "n_features long").first())
-    remove_folder(parts)
+    remove_folder(spark, parts)
     return int(result["n_features"])
 
 

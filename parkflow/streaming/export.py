@@ -18,7 +18,7 @@ from parkflow.functions.color import DEFAULT_STOPS
 from parkflow.operators.geojson import colored_features, to_features
 from parkflow.operators.history import expired_files, expired_files_by_slot, retained_history
 from parkflow.sinks.geojson import publish_geojson
-from parkflow.sources.history import scan_history, watch_history
+from parkflow.sources.history import history_files, scan_history, watch_history
 
 
 def rebuild_export(spark: SparkSession, root: str, out_path: str, as_of, hours: float = 3,
@@ -36,10 +36,11 @@ def rebuild_export(spark: SparkSession, root: str, out_path: str, as_of, hours:
     features = colored_features(kept, stops) if stops else to_features(kept)
     n = publish_geojson(features, out_path)
     if on_expired is not None:
+        files = history_files(spark, root)
         if by == "slot":
-            on_expired(expired_files_by_slot(history, as_of, hours, tz))
+            on_expired(expired_files_by_slot(files, as_of, hours, tz))
         else:
-            on_expired(expired_files(history, as_of, hours))
+            on_expired(expired_files(files, as_of, hours))
     return n
 
 

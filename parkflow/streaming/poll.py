@@ -46,7 +46,7 @@ def publish_batch(pages: DataFrame, batch_id: int, messages_path: str, counts_pa
         poll_counts(pages, scratch, rows=rows).write.mode("overwrite").parquet(f"{counts_path}/batch={batch_id}")
     finally:
         pages.unpersist()
-        remove_folder(scratch)
+        remove_folder(spark, scratch)
 
 
 def land_polls(pages: DataFrame, landing: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
