@@ -9,6 +9,7 @@ within the edit budget must have is ruled out, and the rest is settled by alignm
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,25 @@ FOUND = "array<struct<item_id: long, start: long, end: long, edits: int>>"
 _EDIT = 1 << 32
 
 
+@cache
+def folded() -> np.ndarray:
+    """For each code point of the planes that have letter case, the one it is compared as.
+
+    By way of the capital, so that letters with the same one agree, such as both small sigmas.
+    Each stays a single character, so places in a text do not move.
+    """
+    letters = map(chr, range(1 << 17))
+    table = np.array([ord((c.upper() if len(c.upper()) == 1 else c).lower()[0]) for c in letters], np.uint64)
+    table[9:14] = 32
+    return table
+
+
 def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of all texts in a row and their bounds; A-Z in lower case, any ASCII blank a space."""
+    """Code points of all texts in a row and their bounds; letters in lower case, any ASCII blank a space."""
     texts = texts.fill_null("")
     points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    table = np.arange(128, dtype=np.uint64)
-    table[65:91] += 32
-    table[9:14] = 32
-    points = np.where(points < 128, table[np.minimum(points, 127)], points)
+    table = folded()
+    points = np.where(points < len(table), table[np.minimum(points, len(table) - 1)], points)
     return points, np.concatenate([[0], np.cumsum(np.asarray(pc.utf8_length(texts)).astype(np.int64))])
 
 

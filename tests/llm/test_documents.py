@@ -124,6 +124,14 @@ def test_altered_passages_are_found_within_the_edit_budget(spark):
     assert contamination.contaminated_passages(docs, no_items).count() == 0
 
 
+def test_passages_in_capitals_with_accents(spark):
+    passages = ["é à ü ñ ö ç " * 5, "ο λόγος της πόλης είναι μεγάλος και ωραίος", "каждый охотник желает знать, где сидит фазан"]
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"İ 😀 {p.upper()} x") for i, p in enumerate(passages)], "doc_id long, text string")
+    found = {tuple(r) for r in contamination.contaminated_passages(docs, items).collect()}
+    assert found == {(i, i, 4, 4 + len(p), 0) for i, p in enumerate(passages)}
+
+
 def test_severity_on_held_out_texts(spark):
     """Made-up insults among made-up words: the model has to learn them from the labels."""
     rng = random.Random(4)
