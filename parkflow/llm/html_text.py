@@ -32,6 +32,8 @@ UNWANTED_NAMES = {"ad", "ads", "advert", "advertisement", "sponsor", "sponsored"
 #: Elements inside a line of text; all others begin a new block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Characters outside links from which text in another box makes it part of the article; labels and single lines have fewer.
+RUNNING_TEXT = 70
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 #: Comments and declarations, elements whose content is no markup, and tags.
@@ -46,23 +48,35 @@ VOTES = "host string, path string, votes long"
 TEXTS = "page_id long, url string, text string, n_chars long"
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
-    """The wanted text of a page as (path of containers, text, whether a new block begins).
+def blocks(page: str) -> Iterator[tuple[str, str, bool, int]]:
+    """The wanted text of a page as (path of containers, text, whether a new block begins, running text).
+
+    Running text is counted in characters. Links have none, and a main heading has enough
+    to count as a paragraph.
 
     End tags without a beginning are ignored, and missing ones are made up for by the next
     end tag further out.
     """
     stack: list[tuple[str, str, bool]] = [("", "", False)]
-    last, new = 0, True
+    last, new, link, heading = 0, True, False, False
+
+    def part(end: int) -> tuple[str, str, bool, int]:
+        text = page[last:end]
+        size = len(text.strip())
+        return stack[-1][1], text, new, max(size, RUNNING_TEXT) if heading and size else 0 if link else size
+
     for found in _MARKUP.finditer(page):
         if found.start() > last and not stack[-1][2]:
-            yield stack[-1][1], page[last:found.start()], new
+            yield part(found.start())
             new = False
         last = found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
-        new |= tag not in INLINE
+        if tag not in INLINE:
+            new, link, heading = True, False, tag == "h1" and not found["end"]
+        elif tag == "a":
+            link = not found["end"] and "href" in found["attributes"].lower()
         if found["end"]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
             if at:
@@ -76,7 +90,7 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool]]:
                 step = ".".join([tag, *(re.sub(r"\d+", "0", c) for c in sorted(set(classes)))])
                 stack.append((tag, f"{stack[-1][1]}/{step}" if tag in CONTAINERS else stack[-1][1], unwanted))
     if last < len(page) and not stack[-1][2]:
-        yield stack[-1][1], page[last:], new
+        yield part(len(page))
 
 
 def best_container(page: str) -> str:
@@ -84,11 +98,14 @@ def best_container(page: str) -> str:
 
     A container scores the characters of its own blocks and, for each level further in, half
     as many, so that a box of paragraphs wins over the whole page. The article around the
-    winner, or a box with text of its own such as a heading, is taken in its place.
+    winner is taken in its place. Without one, it is the outermost box that adds running text
+    from beside the winner, or the next one if it has text of its own such as a heading.
     """
     own: dict[str, int] = defaultdict(int)
-    for path, text, _ in blocks(page):
+    running: dict[str, int] = defaultdict(int)
+    for path, text, _, size in blocks(page):
         own[path] += len(text.strip())
+        running[path] += size
     scores: dict[str, float] = defaultdict(float)
     for path, size in own.items():
         share = float(size)
@@ -101,15 +118,27 @@ def best_container(page: str) -> str:
     for outer in ("article", "main"):
         if outer in tags:
             return "/".join(steps[:tags.index(outer) + 1])
-    parent = best.rpartition("/")[0]
-    return parent if len(steps) > 2 and tags[-2] not in ("html", "body") and own.get(parent) else best
+    parent = outer = best.rpartition("/")[0]
+    if len(steps) > 2 and tags[-2] not in ("html", "body") and own.get(parent):
+        best = parent
+    inside = sum(size for at, size in running.items() if within(at, best))
+    while outer:
+        around = sum(size for at, size in running.items() if within(at, outer))
+        if around - inside >= RUNNING_TEXT:
+            best, inside = outer, around
+        outer = outer.rpartition("/")[0]
+    return best
+
+
+def within(path: str, outer: str) -> bool:
+    return path == outer or path.startswith(outer + "/")
 
 
 def text_from(page: str, path: str) -> str | None:
     """The text in all containers at ``path``, its blocks joined by a space; None if there is none."""
     parts = []
-    for at, text, new in blocks(page):
-        if at == path or at.startswith(path + "/"):
+    for at, text, new, _ in blocks(page):
+        if within(at, path):
             parts += [" ", text] if new else [text]
         elif new:
             parts.append(" ")

@@ -21,6 +21,22 @@ def test_main_text(spark):
     assert html_text.extract_text(df.where("page_id < 0")).count() == 0
 
 
+def own_text(page: str) -> str | None:
+    return html_text.text_from(page, html_text.best_container(page))
+
+
+def test_article_in_sibling_boxes():
+    lead, body = "lead " * 40, "body " * 200
+    links = "<div class=more>" + "<a href=/x>Another headline of this site</a> " * 9 + "</div>"
+    parts = f"<div class=lead>{lead}</div><div class=text><p>{body}</p></div>"
+    for page in (f"<body>{links}<div class=post>{parts}</div>", f"<body>{parts}</body>",
+                 f"<body>{links}<div class=post><div class=lead>{lead}</div><div class=a><div class=b>{body}</div></div></div>"):
+        assert own_text(page) == (lead + body).strip()
+    title = "<div class=post><div class=title><h1><a href=/1>Title</a></h1></div>"
+    assert own_text(f"<body>{links}{title}<div class=text>{body}</div></div>{links}") == "Title " + body.strip()
+    assert own_text(f"<body><div class=top>Welcome!</div><div class=text>{body}</div>{links}") == body.strip()
+
+
 def test_longest_rule_wins(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/")]
     urls = {"http://a.Example.NET/en/1?x#y": ("a.example.net", "/en/1", "example.net/en/", "allow"),
