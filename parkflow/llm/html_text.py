@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Set
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tbo
 #: Elements that never hold main text.
 UNWANTED = {"head", "title", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "script", "style",
             "template", "noscript", "svg", "iframe", "object", "textarea"}
-#: Words in a class or id that mark such a part in any element.
+#: Words in a class or id that mark such a part in any element, unless it holds most of the page's running text.
 UNWANTED_NAMES = {"ad", "ads", "advert", "advertisement", "sponsor", "sponsored", "promo", "banner", "nav", "navbar", "navigation",
                   "menu", "breadcrumb", "breadcrumbs", "header", "masthead", "footer", "sidebar", "widget", "notice", "notices",
                   "cookie", "cookies", "consent", "popup", "modal", "newsletter", "subscribe", "share", "social", "related",
@@ -32,6 +32,18 @@ UNWANTED_NAMES = {"ad", "ads", "advert", "advertisement", "sponsor", "sponsored"
 #: Elements inside a line of text; all others begin a new block.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Names of parts that often have more text than the article.
+DISCUSSIONS = {"comment", "comments", "replies", "disqus"}
+#: Elements whose end tag may be left out, by the element that begins next; and how far out they are looked for.
+ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "optgroup": {"option", "optgroup"},
+         "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th", "caption"}, "body": {"head"}}
+ENDED |= dict.fromkeys(("tbody", "thead", "tfoot"), {"tbody", "thead", "tfoot", "tr", "td", "th", "caption"})
+OWNERS = {"ul", "ol", "menu", "dl", "select", "table"}
+#: What ends an open paragraph, unless one of the others is between them.
+AFTER_P = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
+           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu",
+           "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
+P_OWNERS = {"table", "td", "th", "caption", "button", "object"}
 #: Characters outside links from which text in another box makes it part of the article; labels and single lines have fewer.
 RUNNING_TEXT = 70
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -48,26 +60,61 @@ VOTES = "host string, path string, votes long"
 TEXTS = "page_id long, url string, text string, n_chars long"
 
 
-def blocks(page: str) -> Iterator[tuple[str, str, bool, int]]:
-    """The wanted text of a page as (path of containers, text, whether a new block begins, running text).
+class Open:
+    """The elements open at a place of a page, as (tag, path of containers, kind); the first is the page."""
+
+    def __init__(self):
+        self.stack, self.counts = [("", "", 0)], Counter()
+
+    def push(self, tag: str, path: str, kind: int) -> None:
+        self.stack.append((tag, path, kind))
+        self.counts[tag] += 1
 
-    Running text is counted in characters. Links have none, and a main heading has enough
-    to count as a paragraph.
+    def end(self, tags: set[str], owners: Set[str] = frozenset(), outermost: bool = False) -> None:
+        """End the innermost or outermost of these elements, with all inside it, but none around an owner."""
+        if not any(self.counts[tag] for tag in tags):
+            return
+        at = 0
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i][0] in tags:
+                at = i
+                if not outermost:
+                    break
+            elif self.stack[i][0] in owners:
+                break
+        if at:
+            self.counts.subtract(tag for tag, *_ in self.stack[at:])
+            del self.stack[at:]
+
+
+def blocks(page: str) -> list[tuple[str, str, bool, int]]:
+    """The wanted text of a page as (path of containers, text, whether a new block begins, running text).
 
     End tags without a beginning are ignored, and missing ones are made up for by the next
-    end tag further out.
+    element that cannot be inside or the next end tag further out. Running text is counted in
+    characters. Links have none, and a main heading has enough to count as a paragraph.
+
+    Elements named like an unwanted part are told apart by kind: place, tag and names. If one
+    kind has more running text than any other and than all elements without such names, it is
+    the article's and stays, with what is around it.
     """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+    # Kinds of marked elements, each with the one around it; 0 is the page and -1 what never stays.
+    kinds: dict[tuple, int] = {(): 0}
+    around = [0]
+    opened = Open()
+    stack = opened.stack
+    parts: list[tuple[str, str, bool, int, int]] = []
     last, new, link, heading = 0, True, False, False
 
-    def part(end: int) -> tuple[str, str, bool, int]:
+    def add(end: int) -> None:
         text = page[last:end]
         size = len(text.strip())
-        return stack[-1][1], text, new, max(size, RUNNING_TEXT) if heading and size else 0 if link else size
+        _, path, kind = stack[-1]
+        parts.append((path, text, new, max(size, RUNNING_TEXT) if heading and size else 0 if link else size, kind))
 
     for found in _MARKUP.finditer(page):
-        if found.start() > last and not stack[-1][2]:
-            yield part(found.start())
+        if found.start() > last and stack[-1][2] >= 0:
+            add(found.start())
             new = False
         last = found.end()
         tag = (found["tag"] or "").lower()
@@ -78,19 +125,48 @@ def blocks(page: str) -> Iterator[tuple[str, str, bool, int]]:
         elif tag == "a":
             link = not found["end"] and "href" in found["attributes"].lower()
         if found["end"]:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
-            if at:
-                del stack[at:]
-        elif tag not in VOID:
-            attributes = found["attributes"]
-            named = "=" in attributes and {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-            unwanted = stack[-1][2] or tag in UNWANTED or bool(named and named & UNWANTED_NAMES and tag not in ("html", "body"))
-            if tag in CONTAINERS or unwanted:
-                classes = " ".join("".join(m) for m in _CLASS.findall(attributes)).lower().split() if named else []
-                step = ".".join([tag, *(re.sub(r"\d+", "0", c) for c in sorted(set(classes)))])
-                stack.append((tag, f"{stack[-1][1]}/{step}" if tag in CONTAINERS else stack[-1][1], unwanted))
-    if last < len(page) and not stack[-1][2]:
-        yield part(len(page))
+            opened.end({tag})
+            continue
+        if tag in AFTER_P:
+            opened.end({"p"}, P_OWNERS)
+        if tag in ENDED:
+            opened.end(ENDED[tag], OWNERS, outermost=True)
+        if tag in VOID:
+            continue
+        attributes = found["attributes"]
+        names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
+        marked = bool(names) and tag not in ("html", "body") and not UNWANTED_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        _, path, kind = stack[-1]
+        if kind < 0 or tag in UNWANTED or marked and not DISCUSSIONS.isdisjoint(names.split()):
+            kind = -1
+        elif marked:
+            key = (kind, path, tag, re.sub(r"\d+", "0", names))
+            if key not in kinds:
+                kinds[key] = len(around)
+                around.append(kind)
+            kind = kinds[key]
+        if tag in CONTAINERS:
+            classes = " ".join("".join(m) for m in _CLASS.findall(attributes)).lower().split() if names else []
+            path += "/" + ".".join([tag, *(re.sub(r"\d+", "0", c) for c in sorted(set(classes)))])
+        if tag not in INLINE or kind:
+            opened.push(tag, path, kind)
+    if last < len(page) and stack[-1][2] >= 0:
+        add(len(page))
+
+    sizes = [0] * len(around)
+    for *_, size, kind in parts:
+        sizes[kind] += size
+    kind, wanted = sizes.index(max(sizes)), {0}
+    while kind:
+        wanted.add(kind)
+        kind = around[kind]
+    kept, new = [], False
+    for path, text, begins, size, kind in parts:
+        new |= begins
+        if kind in wanted:
+            kept.append((path, text, new, size))
+            new = False
+    return kept
 
 
 def best_container(page: str) -> str:
@@ -118,15 +194,25 @@ def best_container(page: str) -> str:
     for outer in ("article", "main"):
         if outer in tags:
             return "/".join(steps[:tags.index(outer) + 1])
-    parent = outer = best.rpartition("/")[0]
+    parent = best.rpartition("/")[0]
     if len(steps) > 2 and tags[-2] not in ("html", "body") and own.get(parent):
         best = parent
-    inside = sum(size for at, size in running.items() if within(at, best))
+    outer, boxes = best, []
     while outer:
-        around = sum(size for at, size in running.items() if within(at, outer))
-        if around - inside >= RUNNING_TEXT:
-            best, inside = outer, around
+        boxes.append(outer)
         outer = outer.rpartition("/")[0]
+    # Running text by the innermost of these boxes that it is in.
+    added = dict.fromkeys(boxes, 0)
+    for path, size in running.items():
+        while path and path not in added:
+            path = path.rpartition("/")[0]
+        if path:
+            added[path] += size
+    beside = 0
+    for outer in boxes[1:]:
+        beside += added[outer]
+        if beside >= RUNNING_TEXT:
+            best, beside = outer, 0
     return best
 
 

@@ -37,6 +37,24 @@ def test_article_in_sibling_boxes():
     assert own_text(f"<body><div class=top>Welcome!</div><div class=text>{body}</div>{links}") == body.strip()
 
 
+def test_article_in_a_box_named_like_an_unwanted_part():
+    body, side = "body " * 200, "<div class=sidebar><p>" + "side " * 50 + "</div>"
+    for start in ("<div id=content-sidebar-wrap><div class=x>", "<div class='content has-sidebar'><div>", "<article class='post category-social'><div>"):
+        assert own_text(f"<body>{start}<p>{body}</div>{side}</div></article>{side}") == body.strip()
+    assert own_text(f"<div><p>{body}<span class=ad>Buy <span>this</span> now</span></div>") == body.strip()
+    comments = "<div class=comments>" + "<p>Me too! " * 300 + "</div>"
+    assert own_text(f"<body><div class=post><p>{body}</p>{comments}</div>") == body.strip()
+
+
+def test_left_out_end_tags():
+    body = "body " * 20
+    for page in (f"<div><p class=notice>Old<p>{body}<p>end</div>", f"<div><p class=notice>Old<h2>{body}</h2>end</div>",
+                 f"<div><ul><li class=ad>Buy<ul><li>this</ul>now<li>{body}</ul>end</div>", f"<div><ul><li class=ad>Buy</ul><p>{body}<p>end</div>",
+                 f"<table><tr><td class=menu>Home<td>{body}<p>end</table>", f"<table><tr class=nav><td>Home<tr><td>{body}<p>end</table>",
+                 f"<head><title>T</title><body><p>{body}<p>end"):
+        assert own_text(page) == body + "end", page
+
+
 def test_longest_rule_wins(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/")]
     urls = {"http://a.Example.NET/en/1?x#y": ("a.example.net", "/en/1", "example.net/en/", "allow"),
