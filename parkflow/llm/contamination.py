@@ -8,6 +8,7 @@ within the edit budget must have is ruled out, and the rest is settled by alignm
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -23,8 +24,10 @@ from parkflow.llm.words import runs
 Q = 12
 #: Edits allowed per hundred characters of a passage.
 EDITS_PER_100 = 5
-#: Shorter passages occur by chance and are not searched for.
-MIN_CHARACTERS = 40
+#: Shorter passages resemble other text by chance, so they have to occur unchanged and as whole words.
+EXACT_BELOW = 40
+#: Code points of scripts that put no blanks between words.
+UNSPACED = (range(0xE00, 0x10A0), range(0x1780, 0x1800), range(0x2E80, 0xA000), range(0xF900, 0xFB00))
 #: Characters of passages searched for at once; larger benchmarks take several searches of a text.
 BLOCK_CHARACTERS = 8_000_000
 CHUNK_BYTES = 2 << 20
@@ -46,6 +49,20 @@ def folded() -> np.ndarray:
     return table
 
 
+@cache
+def word_characters() -> np.ndarray:
+    """Which code points are letters or digits of a script with blanks between words."""
+    return np.array([chr(c).isalnum() and not any(c in r for r in UNSPACED) for c in range(1 << 16)])
+
+
+def inside_word(points: np.ndarray, bounds: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each place, as a border between two characters, parts a word of a text."""
+    table, last = word_characters(), len(points) - 1
+    sides = [np.clip(at - 1, 0, last), np.clip(at, 0, last)]
+    before, after = (table[np.minimum(points[side], len(table) - 1).astype(np.int64)] for side in sides)
+    return before & after & ~np.isin(at, bounds)
+
+
 def characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Code points of all texts in a row and their bounds; letters in lower case, any ASCII blank a space."""
     texts = texts.fill_null("")
@@ -65,7 +82,7 @@ class Passages:
 
     def __post_init__(self):
         self.lengths = np.diff(self.bounds)
-        self.budget = self.lengths * EDITS_PER_100 // 100
+        self.budget = np.where(self.lengths < EXACT_BELOW, 0, self.lengths * EDITS_PER_100 // 100)
         #: What an occurrence with so many edits shares at least.
         self.least = np.maximum(self.lengths - Q + 1 - self.budget * Q, 1)
         grams = runs(self.points, Q)
@@ -75,6 +92,13 @@ class Passages:
         self.grams, self.item, self.place = grams[at], item[at], at - self.bounds[item[at]]
         self.table = np.zeros(1 << 22, bool)
         self.table[(self.grams >> np.uint64(42)).astype(np.int64)] = True
+        #: Passages too short for a q-gram: by length, their sorted hashes and numbers.
+        self.short = {}
+        for length in np.unique(self.lengths[(self.lengths > 0) & (self.lengths < Q)]).tolist():
+            item = np.flatnonzero(self.lengths == length)
+            hashes = runs(self.points, length)[self.bounds[item]]
+            hashes, first = np.unique(hashes, return_index=True)
+            self.short[length] = hashes, item[first]
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Text number, item id, start, end and edits of every occurrence, in order of text and start."""
@@ -95,16 +119,35 @@ class Passages:
         enough = counts >= self.least[item]
         item, band = item[enough], band[enough]
         begin = band * (self.budget[item] + 1) - shift
-        return self.align(points, bounds, item, begin)
+        rows = np.concatenate([self.align(points, bounds, item, begin), *self.equal(points, bounds)], axis=1)
+        parted = (self.lengths[rows[1]] < EXACT_BELOW) & (inside_word(points, bounds, rows[2]) | inside_word(points, bounds, rows[3]))
+        rows = np.unique(rows[:, ~parted], axis=1)
+        # Neighbouring bands find the same occurrence.
+        new = np.ones(rows.shape[1], bool)
+        new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0) | (rows[2, 1:] >= rows[3, :-1])
+        text, item, start, end, edits = rows[:, new]
+        return text, self.item_ids[item], start - bounds[text], end - bounds[text], edits
 
-    def align(self, points, bounds, item, begin) -> tuple[np.ndarray, ...]:
+    def equal(self, points, bounds) -> Iterator[np.ndarray]:
+        """Occurrences of the passages that are too short for a q-gram, in rows as ``align`` has them."""
+        for length, (hashes, items) in self.short.items():
+            found = runs(points, length)
+            number = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+            start = np.flatnonzero(hashes[number] == found)
+            text = np.searchsorted(bounds, start, side="right") - 1
+            whole = start + length <= bounds[text + 1]
+            text, start = text[whole], start[whole]
+            yield np.stack([text, items[number[start]], start, start + length, np.zeros_like(start)])
+
+    def align(self, points, bounds, item, begin) -> np.ndarray:
         """Edit distance of each passage to the text near ``begin``, along the band's diagonals.
 
         A cell holds the edits so far and, below them, the diagonal where the occurrence began,
-        so that the least cell has the fewest edits and then the earliest beginning.
+        so that the least cell has the fewest edits and then the earliest beginning. The result has
+        a row each for text, passage, start, end and edits.
         """
         if not len(item):
-            return tuple(np.zeros((5, 0), np.int64))
+            return np.zeros((5, 0), np.int64)
         budget, lengths = self.budget[item], self.lengths[item]
         begin = begin - budget
         width = int((4 * budget + 3).max())
@@ -130,21 +173,16 @@ class Passages:
         edits, start = value // _EDIT, begin + value % _EDIT
         end = begin + end + lengths
         good = edits <= budget
-        rows = np.unique(np.stack([text, item, start, end, edits])[:, good], axis=1)
-        # Neighbouring bands find the same occurrence.
-        new = np.ones(rows.shape[1], bool)
-        new[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0) | (rows[2, 1:] >= rows[3, :-1])
-        text, item, start, end, edits = rows[:, new]
-        return text, self.item_ids[item], start - bounds[text], end - bounds[text], edits
+        return np.stack([text, item, start, end, edits])[:, good]
 
 
 def load_passages(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> list[Passages]:
     """Index a benchmark, which has to fit on the driver, in blocks of bounded size.
 
-    Null and short texts are left out; equal texts are searched for once, under the smallest id.
+    Null and blank texts are left out; equal texts are searched for once, under the smallest id.
     """
     rows = (benchmark.groupBy(F.col(text).alias("text")).agg(F.min(item_id).alias("item_id"))
-            .where(F.length("text") >= MIN_CHARACTERS).orderBy("item_id").toArrow())
+            .where(F.length(F.trim("text")) > 0).orderBy("item_id").toArrow())
     blocks = []
     for part in cut(rows.select(["item_id", "text"]).combine_chunks().to_batches()[0], BLOCK_CHARACTERS) if rows.num_rows else ():
         points, bounds = characters(part.column(1))

@@ -112,7 +112,7 @@ def test_altered_passages_are_found_within_the_edit_budget(spark):
         rows.append((i, prose(i, rng.randint(0, 9)) + " " + "".join(own).upper().replace("É", "é") + " " + prose(i + 1, 3)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in contamination.contaminated_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
-    expected = {}
+    expected = {(902, 13): 0}
     for i, text in rows:
         if i < 900:
             passage = items[i % 12][1]
@@ -132,6 +132,18 @@ def test_passages_in_capitals_with_accents(spark):
     assert found == {(i, i, 4, 4 + len(p), 0) for i, p in enumerate(passages)}
 
 
+def test_short_passages_are_found_unchanged(spark):
+    items = ["Who wrote Faust?", "水的沸点是多少度？", "天空", "Why?", "art", "How many legs has a spider?", " "]
+    texts = {"x who wrote\nFAUST? y": {(0, 2, 18)}, "who wrote Fausto? who wrote Faustus": set(), "请问水的沸点是多少度？谢谢": {(1, 2, 11)},
+             "蓝天空气": {(2, 1, 3)}, "why?": {(3, 0, 4)}, "start party, art": {(4, 13, 16)}, "ar": set(), "t": set(),
+             "How many legs has a spider? How many eggs has a spider?": {(5, 0, 27)}, "": set(), "why? Why?": {(3, 0, 4), (3, 5, 9)}}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for some in (items, items[1:5]):
+        found = contamination.contaminated_passages(docs, spark.createDataFrame([(items.index(i), i) for i in some], "item_id long, text string"))
+        expected = {(i, *place, 0) for i, places in enumerate(texts.values()) for place in places if items[place[0]] in some}
+        assert {tuple(r) for r in found.collect()} == expected
+
+
 def test_severity_on_held_out_texts(spark):
     """Made-up insults among made-up words: the model has to learn them from the labels."""
     rng = random.Random(4)
