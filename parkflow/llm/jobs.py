@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkflow.llm import contamination, html_text, near_duplicates, packing, repeated_passages, repetition, token_records, toxicity
-from parkflow.llm import unigram_counts, url_rules
+from parkflow.llm import contamination, html_text, item_search, near_duplicates, packing, personal_data, repeated_passages, repetition
+from parkflow.llm import token_records, toxicity, unigram_counts, url_rules, whitening
 from parkflow.llm.components import stored
 from parkflow.session import fresh_dir
 from parkflow.tables import read_table
@@ -81,3 +81,19 @@ def token_record_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents", "doc_id", "text")
     files = stored(token_records.write_records(docs, folder, vocabulary("word_bpe_49k.json"), END_ID), "record-files")
     return token_records.read_records(files, folder)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where personal data stands in every document, with a digest of what fixed rules find."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return item_search.search_items(read_table(spark, tables_dir, "documents", "doc_id", "text"), read_table(spark, tables_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading directions of all distinct ones, each of unit variance."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings", "vec_id", "embedding"))
