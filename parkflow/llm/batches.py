@@ -9,6 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+#: Rows handled at once; some operators need memory for every row, however short.
+CHUNK_ROWS = 1500
+
+
 def map_columns(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str,
                 chunk_bytes: int | None = None) -> DataFrame:
     """Apply a function from a batch to named columns, as one narrow stage.
@@ -32,12 +36,12 @@ def as_array(column) -> pa.Array:
 
 
 def cut(batch: pa.RecordBatch, chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch whose second column holds about ``chunk_bytes`` bytes each."""
+    """Slices of a batch whose second column holds about ``chunk_bytes`` bytes each, in at most CHUNK_ROWS rows."""
     _, offsets = text_bytes(batch.column(1))
     start = 0
     while start < batch.num_rows:
         stop = int(np.searchsorted(offsets, offsets[start] + chunk_bytes, side="right")) - 1
-        stop = min(max(stop, start + 1), batch.num_rows)
+        stop = min(max(stop, start + 1), start + CHUNK_ROWS, batch.num_rows)
         yield batch.slice(start, stop - start)
         start = stop
 
