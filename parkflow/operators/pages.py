@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parkflow.functions.json import parse_one
+from parkflow.functions.json import parse_one, text_fields
 from parkflow.functions.time import epoch_seconds, iso_utc_text, slot_epoch
 from parkflow.operators.common import compute_once, materialize
 from parkflow.schemas import ITEM_FIELDS, ITEM_SCHEMA, PAGE_BODY_SCHEMA
@@ -80,7 +80,7 @@ def unnest_pages(pages: DataFrame) -> DataFrame:
     gives a row of nulls.
     """
     exploded = compute_once(pages.select(*POLL_KEY, "skip", F.posexplode(page_items()).alias("item_index", "_text")),
-                            _item=F.from_json("_text", ITEM_SCHEMA))
+                            _item=text_fields(F.col("_text"), ITEM_SCHEMA))
     return exploded.select(
         *POLL_KEY, "skip", F.col("item_index").cast("int").alias("item_index"),
         *[F.col("_item")[f].alias(ITEM_TO_READING[f]) for f in ITEM_FIELDS])
