@@ -57,14 +57,14 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
     return _parsed(messages).where(F.col("_bad")).select("partition", "offset", "value")
 
 
-def split_messages(messages: DataFrame, keep=MESSAGE_ID) -> tuple[DataFrame, DataFrame]:
+def split_messages(messages: DataFrame, keep=MESSAGE_ID, scratch: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(decoded good messages, quarantined bad messages); together they hold every message once.
 
-    The log is read and parsed once; both parts read the stored result.
+    The log is read and parsed once; both parts read the stored result, in ``scratch`` if given.
     """
     columns = dict.fromkeys([*MESSAGE_ID, *keep])
     parsed = materialize(_parsed(messages).select(
-        *columns, *[F.col("_r")[f].alias(f"_{f}") for f in READING_FIELDS], F.when(F.col("_bad"), F.col("value")).alias("_value"), "_bad"), "parsed-messages")
+        *columns, *[F.col("_r")[f].alias(f"_{f}") for f in READING_FIELDS], F.when(F.col("_bad"), F.col("value")).alias("_value"), "_bad"), "parsed-messages", scratch)
     good = parsed.where("not _bad").select(*keep, *[F.col(f"_{f}").alias(f) for f in READING_FIELDS])
     return good, parsed.where("_bad").select(*MESSAGE_ID, F.col("_value").alias("value"))
 

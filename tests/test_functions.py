@@ -72,3 +72,19 @@ def test_color_rounds_half_up_exactly(spark):
     # Two stops 0 -> #000000 and 2 -> #010101: at 1 each channel is exactly 0.5.
     got = _one_col(spark, [1], "a long", color_of("a", [(0, "#000000"), (2, "#010101")]))
     assert got == ["#010101"]
+
+
+def test_color_scale_with_many_stops(spark):
+    stops = [(7 * i - 50, f"#{(i * 2654435761) % (1 << 24):06X}") for i in range(1000)]
+    counts = [None, -99999, 99999, 2 ** 40, *range(-60, 7000, 13), *[v for v, _ in stops[:40]]]
+
+    def expected(count):
+        if count is None:
+            return None
+        count = min(max(count, stops[0][0]), stops[-1][0])
+        i = min((count - stops[0][0]) // 7, len(stops) - 2)
+        (v0, c0), (_, c1) = stops[i], stops[i + 1]
+        channels = [(int(a, 16), int(b, 16)) for a, b in ((c0[j:j + 2], c1[j:j + 2]) for j in (1, 3, 5))]
+        return "#" + "".join(f"{(2 * ((b - a) * (count - v0) + a * 7) + 7) // 14:02X}" for a, b in channels)
+
+    assert _one_col(spark, counts, "a long", color_of("a", stops)) == [expected(c) for c in counts]

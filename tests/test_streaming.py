@@ -4,12 +4,13 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from parkflow.operators.messages import decode_messages, to_history
 from parkflow.sources.history import read_history_table, watch_history
 from parkflow.sources.messages import read_messages
-from parkflow.streaming.ingest import start_ingest
+from parkflow.streaming.ingest import ingest_batch, ingest_history, read_quarantine, start_ingest
 from parkflow.streaming.poll import publish_batch, read_poll_counts, read_published
 
 UTC = dt.timezone.utc
@@ -30,7 +31,7 @@ def land(spark, folder, values, first_offset):
 def ingest(spark, root):
     q = start_ingest(read_messages(spark, f"{root}/log"), f"{root}/cars", f"{root}/quarantine",
                      f"{root}/checkpoint", trigger={"availableNow": True})
-    q.await_done()
+    q.awaitTermination()
 
 
 def test_ingest_resumes_without_duplicates_and_keeps_late_rows(spark, scratch):
@@ -50,6 +51,17 @@ def test_ingest_resumes_without_duplicates_and_keeps_late_rows(spark, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
 
 
+def test_replayed_batch_replaces_its_output(spark, scratch):
+    # Made-up log; "{bad" is a deliberately corrupted payload.
+    slots = ["2024-01-01T16:00:00Z", "2024-01-01T16:05:00Z"]
+    for batch, offset in ((0, 0), (1, 10)):
+        land(spark, f"{scratch}/log{batch}", [payload(slot, offset + i) for i, slot in enumerate(slots)] + [b"{bad"], offset)
+    for batch in (0, 1, 1, 0):
+        ingest_batch(spark.read.parquet(f"{scratch}/log{batch}"), batch, f"{scratch}/cars", f"{scratch}/quarantine")
+    assert sorted(int(r.id) for r in read_history_table(spark, f"{scratch}/cars").collect()) == [0, 1, 10, 11]
+    assert sorted(r.offset for r in read_quarantine(spark, f"{scratch}/quarantine").collect()) == [2, 12]
+
+
 def test_stream_equals_batch(spark, scratch):
     values = [payload("2024-03-09T18:35:00Z", i, lot) for i, lot in enumerate(["C", "Y", "H", "y", "C"])] + [b"{}"]
     land(spark, f"{scratch}/log", values, 0)
@@ -121,10 +133,13 @@ def test_export_rebuilds_from_retained_history_and_reports_expired(spark, scratc
 
 
 def test_history_readers_see_only_committed_files(spark, scratch):
+    """In a folder that Spark's file sink wrote, a file counts once it is in the sink's log."""
     from parkflow.sources.history import scan_history
 
     land(spark, f"{scratch}/log", [payload("2024-01-01T16:00:00Z", i) for i in range(3)], 0)
-    ingest(spark, scratch)
+    rows = ingest_history(read_messages(spark, f"{scratch}/log"))
+    rows.writeStream.format("csv").partitionBy("_dt").option("checkpointLocation", f"{scratch}/cp").trigger(availableNow=True).start(
+        f"{scratch}/cars").awaitTermination()
     # A made-up file dropped into the sink folder without going through its commit log.
     with open(f"{scratch}/cars/_dt=20240102_0000/stray.csv", "w", encoding="utf-8") as f:
         f.write("x,99,n,1,1,1\n")
@@ -132,6 +147,38 @@ def test_history_readers_see_only_committed_files(spark, scratch):
     assert sorted(r["id"] for r in read_history_table(spark, f"{scratch}/cars").collect()) == ["0", "1", "2"]
 
 
+def test_interrupted_batch_is_finished_not_repeated(spark, scratch, monkeypatch):
+    """A batch stopped between moving its files shows only whole files, and its next run moves the rest."""
+    from parkflow.sinks import history as sink
+
+    slots = [f"2024-01-01T16:{m:02}:00Z" for m in range(0, 50, 5)]
+    land(spark, f"{scratch}/log", [payload(slot, i) for i, slot in enumerate(slots)], 0)
+    rows = ingest_history(spark.read.parquet(f"{scratch}/log"))
+    real, moved = sink.storage, []
+
+    class Breaking:
+        def __init__(self, filesystem):
+            self.filesystem = filesystem
+
+        def __getattr__(self, name):
+            return getattr(self.filesystem, name)
+
+        def rename(self, source, target):
+            if len(moved) == 4:
+                raise OSError("stopped for the test")
+            moved.append(target)
+            return self.filesystem.rename(source, target)
+
+    monkeypatch.setattr(sink, "storage", lambda *args: (Breaking(real(*args)[0]), real(*args)[1]))
+    with pytest.raises(OSError):
+        sink.write_history_batch(rows, f"{scratch}/cars", "one")
+    assert read_history_table(spark, f"{scratch}/cars").count() == 4
+    monkeypatch.setattr(sink, "storage", real)
+    for _ in range(2):
+        sink.write_history_batch(rows, f"{scratch}/cars", "one")
+        assert sorted(int(r.id) for r in read_history_table(spark, f"{scratch}/cars").collect()) == list(range(10))
+
+
 def test_export_can_expire_by_slot_key(spark, scratch):
     from parkflow.streaming.export import rebuild_export
 
