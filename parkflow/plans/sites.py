@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parkflow.operators import sites
+from parkflow.operators import nearby, sites
 from parkflow.plans.defaults import MIN_AVAILABLE
 from parkflow.tables import read_table
 
@@ -31,3 +31,9 @@ def room_alerts(spark: SparkSession, tables_dir: str, n: int = MIN_AVAILABLE) ->
 def half_hour_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Free spaces expected at each car park half an hour ahead, next to what came true."""
     return sites.forecast_counts(_history(spark, tables_dir))
+
+
+def nearest_with_room(spark: SparkSession, tables_dir: str, n: int = MIN_AVAILABLE, k: int = 3) -> DataFrame:
+    """Where to go instead: the nearest car parks with room for each one that is nearly full."""
+    history = read_table(spark, tables_dir, "lot_type_history", "dt", "id", "lotType", "availableLots", "lat", "lon")
+    return nearby.nearby_alternatives(history, n, k)
