@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.llm.batches import cut, ragged
@@ -24,8 +24,14 @@ from parkflow.llm.words import runs
 Q = 12
 #: Edits allowed per hundred characters of a passage.
 EDITS_PER_100 = 5
-#: Shorter passages resemble other text by chance, so they have to occur unchanged and as whole words.
-EXACT_BELOW = 40
+#: Shorter passages resemble other text by chance, so they have to occur as whole words.
+WHOLE_WORDS_BELOW = 40
+#: An edit can spoil every q-gram of a passage that is shorter than this, so these have to occur unchanged.
+EXACT_BELOW = 2 * Q
+#: Q-grams that occur more often than this in one passage, as in a line of dashes, say nothing about its place.
+TELLING = 4
+#: Occurrences aligned at once.
+ALIGNED = 1 << 14
 #: Code points of scripts that put no blanks between words.
 UNSPACED = (range(0xE00, 0x10A0), range(0x1780, 0x1800), range(0x2E80, 0xA000), range(0xF900, 0xFB00))
 #: Characters of passages searched for at once; larger benchmarks take several searches of a text.
@@ -83,11 +89,19 @@ class Passages:
     def __post_init__(self):
         self.lengths = np.diff(self.bounds)
         self.budget = np.where(self.lengths < EXACT_BELOW, 0, self.lengths * EDITS_PER_100 // 100)
-        #: What an occurrence with so many edits shares at least.
-        self.least = np.maximum(self.lengths - Q + 1 - self.budget * Q, 1)
         grams = runs(self.points, Q)
         item = np.repeat(np.arange(len(self.lengths)), self.lengths)
         at = np.flatnonzero(item[:len(grams)] == item[Q - 1:])
+        at = at[np.lexsort((at, grams[at], item[at]))]
+        first = np.ones(len(at), bool)
+        first[1:] = (grams[at[1:]] != grams[at[:-1]]) | (item[at[1:]] != item[at[:-1]])
+        often = np.diff(np.append(np.flatnonzero(first), len(at))) > TELLING
+        often = often[np.cumsum(first) - 1] if len(at) else np.zeros(0, bool)
+        #: What an occurrence with so many edits shares at least.
+        self.least = self.lengths - Q + 1 - self.budget * Q - np.bincount(item[at[often]], minlength=len(self.lengths))
+        # A passage with little else keeps the first of each such q-gram.
+        at = at[~often | first & (self.least[item[at]] < 1)]
+        self.least = np.maximum(self.least, 1)
         at = at[np.argsort(grams[at], kind="stable")]
         self.grams, self.item, self.place = grams[at], item[at], at - self.bounds[item[at]]
         self.table = np.zeros(1 << 22, bool)
@@ -119,8 +133,8 @@ class Passages:
         enough = counts >= self.least[item]
         item, band = item[enough], band[enough]
         begin = band * (self.budget[item] + 1) - shift
-        rows = np.concatenate([self.align(points, bounds, item, begin), *self.equal(points, bounds)], axis=1)
-        parted = (self.lengths[rows[1]] < EXACT_BELOW) & (inside_word(points, bounds, rows[2]) | inside_word(points, bounds, rows[3]))
+        rows = np.concatenate([*self.aligned(points, bounds, item, begin), *self.equal(points, bounds)], axis=1)
+        parted = (self.lengths[rows[1]] < WHOLE_WORDS_BELOW) & (inside_word(points, bounds, rows[2]) | inside_word(points, bounds, rows[3]))
         rows = np.unique(rows[:, ~parted], axis=1)
         # Neighbouring bands find the same occurrence.
         new = np.ones(rows.shape[1], bool)
@@ -139,15 +153,45 @@ class Passages:
             text, start = text[whole], start[whole]
             yield np.stack([text, items[number[start]], start, start + length, np.zeros_like(start)])
 
-    def align(self, points, bounds, item, begin) -> np.ndarray:
+    def aligned(self, points, bounds, item, begin) -> Iterator[np.ndarray]:
+        """The occurrences among all candidates, in rows as ``align`` has them.
+
+        A text that repeats itself without end, such as a long rule, has very many candidates for one
+        passage, most of them before the same characters. Those are aligned once.
+        """
+        often = np.bincount(item, minlength=len(self.lengths)) > ALIGNED
+        for i in np.flatnonzero(often):
+            places, span = begin[item == i], int(self.lengths[i] + 5 * self.budget[i] + 4)
+            first, hashes = places - self.budget[i], runs(points, span)
+            inside = (first >= 0) & (first < len(hashes))
+            inside[inside] = np.diff(np.searchsorted(bounds, [first[inside], first[inside] + span - 1], side="right"), axis=0)[0] == 0
+            yield self.align_all(points, bounds, np.full((~inside).sum(), i), places[~inside])[0]
+            places = places[inside]
+            _, example, like = np.unique(hashes[first[inside]], return_index=True, return_inverse=True)
+            rows, which = self.align_all(points, bounds, np.full(len(example), i), places[example])
+            number = np.full(len(example), -1)
+            number[which] = np.arange(len(which))
+            found = np.flatnonzero(number[like] >= 0)
+            rows = rows[:, number[like[found]]]
+            rows[2:4] += places[found] - places[example[like[found]]]
+            rows[0] = np.searchsorted(bounds, rows[2], side="right") - 1
+            yield rows
+        yield self.align_all(points, bounds, item[~often[item]], begin[~often[item]])[0]
+
+    def align_all(self, points, bounds, item, begin) -> tuple[np.ndarray, np.ndarray]:
+        """``align`` for a bounded number of candidates at a time."""
+        parts = [self.align(points, bounds, item[i:i + ALIGNED], begin[i:i + ALIGNED]) for i in range(0, max(len(item), 1), ALIGNED)]
+        return np.concatenate([rows for rows, _ in parts], axis=1), np.concatenate([which + n * ALIGNED for n, (_, which) in enumerate(parts)])
+
+    def align(self, points, bounds, item, begin) -> tuple[np.ndarray, np.ndarray]:
         """Edit distance of each passage to the text near ``begin``, along the band's diagonals.
 
         A cell holds the edits so far and, below them, the diagonal where the occurrence began,
         so that the least cell has the fewest edits and then the earliest beginning. The result has
-        a row each for text, passage, start, end and edits.
+        a row each for text, passage, start, end and edits, and the numbers of the candidates found.
         """
         if not len(item):
-            return np.zeros((5, 0), np.int64)
+            return np.zeros((5, 0), np.int64), np.zeros(0, np.int64)
         budget, lengths = self.budget[item], self.lengths[item]
         begin = begin - budget
         width = int((4 * budget + 3).max())
@@ -173,7 +217,7 @@ class Passages:
         edits, start = value // _EDIT, begin + value % _EDIT
         end = begin + end + lengths
         good = edits <= budget
-        return np.stack([text, item, start, end, edits])[:, good]
+        return np.stack([text, item, start, end, edits])[:, good], np.flatnonzero(good)
 
 
 def load_passages(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> list[Passages]:
@@ -214,7 +258,14 @@ def passages_in(text: Column, blocks: list[Passages]) -> Column:
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per occurrence of a benchmark passage in a document, with its place and edits.
 
-    Places count characters. Documents without one have no row.
+    Places count characters. Documents without one have no row. Items with equal texts are all
+    reported; a null item id is -1. Repeated documents and repeated items each count once per row.
     """
     found = docs.select(F.col(doc_id).alias("doc_id"), passages_in(F.col(text), load_passages(benchmark)).alias("found"))
-    return found.select("doc_id", F.inline("found"))
+    found = found.select("doc_id", F.inline("found")).withColumnRenamed("item_id", "first_id")
+    own = F.coalesce(F.col("item_id").cast("long"), F.lit(-1))
+    first = F.coalesce(F.min("item_id").over(Window.partitionBy("text")).cast("long"), F.lit(-1))
+    items = benchmark.select("item_id", "text").distinct().select(own.alias("item_id"), first.alias("first_id"), "text").distinct()
+    # An id may stand for several texts, but each of them is searched for under one id only.
+    same = items.select("first_id", "item_id").distinct()
+    return found.join(same, "first_id").select("doc_id", "item_id", "start", "end", "edits")
