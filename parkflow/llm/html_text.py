@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkflow.llm.batches import map_columns
+from parkflow.llm.components import stored
 from parkflow.llm.url_rules import host_of
 
 #: Elements that group blocks; only these and the unwanted ones make up a path.
@@ -56,6 +57,9 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""(?<![^\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _CLASS = re.compile(r"""(?<![^\s"'/])class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 
+#: Boxes nested deeper than this count as part of the one around them; the text of a page of open tags would take the square of its length.
+DEEPEST = 100
+
 VOTES = "host string, path string, votes long"
 TEXTS = "page_id long, url string, text string, n_chars long"
 
@@ -145,7 +149,7 @@ def blocks(page: str) -> list[tuple[str, str, bool, int]]:
                 kinds[key] = len(around)
                 around.append(kind)
             kind = kinds[key]
-        if tag in CONTAINERS:
+        if tag in CONTAINERS and path.count("/") < DEEPEST:
             classes = " ".join("".join(m) for m in _CLASS.findall(attributes)).lower().split() if names else []
             path += "/" + ".".join([tag, *(re.sub(r"\d+", "0", c) for c in sorted(set(classes)))])
         if tag not in INLINE or kind:
@@ -249,7 +253,8 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", p
         return {"host": pa.array(hosts, pa.string()), "path": pa.array(paths, pa.string()), "votes": pa.array(votes.values(), pa.int64())}
 
     votes = map_columns(source.select("host", "html"), vote, VOTES).groupBy("host", "path").agg(F.sum("votes").alias("votes"))
-    usual = votes.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path"))
+    # Stored, so that Spark knows its size: while it is small, the pages stay where they are.
+    usual = stored(votes.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path")), "host-paths")
 
     def extract(batch: pa.RecordBatch) -> dict:
         texts = []
