@@ -19,6 +19,8 @@ from parkflow.llm.words import CHUNK_BYTES, sum_by
 #: Stands for the beginning of a word in the vocabulary.
 WORD_START = "▁"
 _CHARACTER = 1 << 21
+#: Longer words are counted one by one; sharing prefixes takes a step over all words for each character.
+LONG_WORD = 200
 SCHEMA = "doc_id long, n_words long, n_tokens long"
 
 
@@ -56,6 +58,7 @@ class UnigramTrie:
         self.score = np.full(len(children) + 1, -np.inf)
         self.score[list(ends)] = list(ends.values())
         self.byte_score = min(scores.values()) - 10
+        self.children = children
 
     def step(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """The next state of each walk, or -1 where no piece goes on like that."""
@@ -66,7 +69,10 @@ class UnigramTrie:
     def count(self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The number of tokens of each distinct word, given as ranges of code points."""
         tokens = np.zeros(len(starts), np.int64)
-        words, node = np.flatnonzero(lengths), np.zeros(int((lengths > 0).sum()), np.int64)
+        for word in np.flatnonzero(lengths > LONG_WORD):
+            tokens[word] = self.count_long(characters[starts[word]:starts[word] + lengths[word]].tolist())
+        words = np.flatnonzero((lengths > 0) & (lengths <= LONG_WORD))
+        node = np.zeros(len(words), np.int64)
         best, used = np.zeros(1), np.zeros(1, np.int64)
         # Walks through the vocabulary that reach the current level: per node, from every earlier prefix.
         state, score, before, bounds = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64), np.zeros(2, np.int64)
@@ -103,6 +109,26 @@ class UnigramTrie:
         return tokens
 
 
+    def count_long(self, characters: list[int]) -> int:
+        """The number of tokens of one long word, which hardly shares a prefix with another."""
+        children, scores, none = self.children, self.score.tolist(), -np.inf
+        walks, best, used = [], 0.0, 0
+        for c in characters:
+            walks.append((0, best, used))
+            alone = children.get(c)
+            width = 1 + (c > 0x7F) + (c > 0x7FF) + (c > 0xFFFF)
+            top = (none, 0) if alone is not None and scores[alone] > none else (best + width * self.byte_score, -used - width)
+            further = []
+            for state, score, before in walks:
+                state = children.get(state * _CHARACTER + c)
+                if state is not None:
+                    further.append((state, score, before))
+                    if scores[state] > none:
+                        top = max(top, (score + scores[state], -before - 1))
+            walks, best, used = further, top[0], -top[1]
+        return used
+
+
 def count_tokens(docs: DataFrame, scores: dict[str, float], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document with its number of words and of unigram tokens.
 
