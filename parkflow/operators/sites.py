@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.functions.text import leading_int
+from parkflow.functions.time import local_wall_clock
 
 SERIES = ("id", "lotType")
 SLOT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
@@ -95,3 +96,17 @@ def forecast_counts(history: DataFrame, ahead_minutes: int = 30, slot_minutes: i
     trend = F.coalesce(F.col("level") - F.col("earlier"), F.lit(0.0)) * DAMPING * distance
     forecast = F.greatest(F.coalesce(F.col("level") + trend, F.col("latest").cast("double")), F.lit(0.0))
     return parts.select(*SERIES, F.timestamp_seconds("at").alias("slot"), "actual", forecast.alias("forecast"))
+
+
+def popular_times(history: DataFrame, n: int = 20, tz: str = "Asia/Singapore") -> DataFrame:
+    """Per series, weekday (1 is Monday) and hour in ``tz``: the typical count and how often it is below ``n``.
+
+    A slot counts with its highest count; slots without one are skipped. ``typical`` is the exact
+    median over all dates. A group keeps one entry per distinct count, however long the history is.
+    """
+    values = counts_by_slot(history).withColumn("value", F.array_max("counts")).where(F.col("value").isNotNull())
+    local = local_wall_clock(F.unix_seconds("slot"), tz)
+    hours = values.select(*SERIES, "value", (F.weekday(local) + 1).alias("weekday"), F.hour(local).alias("hour"))
+    return hours.groupBy(*SERIES, "weekday", "hour").agg(
+        F.count("*").alias("slots"), F.percentile("value", F.lit(0.5)).alias("typical"),
+        F.avg((F.col("value") < n).cast("double")).alias("full_share"))

@@ -37,3 +37,8 @@ def nearest_with_room(spark: SparkSession, tables_dir: str, n: int = MIN_AVAILAB
     """Where to go instead: the nearest car parks with room for each one that is nearly full."""
     history = read_table(spark, tables_dir, "lot_type_history", "dt", "id", "lotType", "availableLots", "lat", "lon")
     return nearby.nearby_alternatives(history, n, k)
+
+
+def busy_hours(spark: SparkSession, tables_dir: str, n: int = MIN_AVAILABLE) -> DataFrame:
+    """When each car park is usually full, by weekday and hour, for drivers who plan a trip."""
+    return sites.popular_times(_history(spark, tables_dir), n)
