@@ -14,7 +14,7 @@ from parkflow.functions.text import leading_int
 from parkflow.functions.time import local_wall_clock
 
 SERIES = ("id", "lotType")
-SLOT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+SLOT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def counts_by_slot(history: DataFrame) -> DataFrame:

@@ -18,23 +18,30 @@ from parkflow.schemas import FEATURE_SCHEMA
 from parkflow.session import remove_folder, storage
 
 
+def _resolver():
+    """A function from a path to its pyarrow file system and the path there, for use in tasks."""
+    def resolve(path):
+        from pyarrow import fs as pafs
+        if path.startswith("file:"):
+            return pafs.LocalFileSystem(), path[len("file:"):]
+        return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    return resolve
+
+
 def _assemble(parts_dir: str, target: str, head: str = COLLECTION_HEAD, tail: str = COLLECTION_TAIL):
     """Stream the part files into a staging file next to ``target``, then rename it.
 
     The returned function runs in one task and imports nothing from this package, so
     executors need only pyarrow and pandas.
     """
+    resolve = _resolver()
+
     def run(batches):
         import uuid as _uuid
 
         import pandas as _pd
         from pyarrow import fs as pafs
 
-        def resolve(path):
-            if path.startswith("file:"):
-                return pafs.LocalFileSystem(), path[len("file:"):]
-            return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
         filesystem, parts_path = resolve(parts_dir)
         _, target_path = resolve(target)
         infos = filesystem.get_file_info(pafs.FileSelector(parts_path))
@@ -90,3 +97,40 @@ def read_geojson_features(spark: SparkSession, path: str) -> DataFrame:
     text = F.regexp_replace(F.col("value"), r"^,", "")
     return (lines.where(text.startswith('{"type":"Feature"'))
             .select(F.from_json(text, FEATURE_SCHEMA).alias("f")).select("f.*"))
+
+
+def _write_each(root: str):
+    """Write every document beside its place first and then rename it."""
+    resolve = _resolver()
+
+    def run(batches):
+        import uuid as _uuid
+
+        import pandas as _pd
+        filesystem, folder = resolve(root)
+        made, n = set(), 0
+        for batch in batches:
+            for path, document in zip(batch["path"], batch["document"]):
+                target = f"{folder}/{path}"
+                parent = target.rpartition("/")[0]
+                if parent not in made:
+                    filesystem.create_dir(parent)
+                    made.add(parent)
+                staging = f"{target}.staging-{_uuid.uuid4().hex}"
+                with filesystem.open_output_stream(staging) as out:
+                    out.write(document.encode())
+                filesystem.move(staging, target)
+                n += 1
+        yield _pd.DataFrame({"n": [n]})
+    return run
+
+
+def publish_documents(documents: DataFrame, root: str) -> int:
+    """Replace the file at ``root/path`` with ``document`` for every row; returns how many there are.
+
+    Tasks write in parallel. Readers see a file's old or new document, and a task that runs again
+    writes the same once more. Files that no row names stay as they are.
+    """
+    root = storage(documents.sparkSession, root)[1].toString()
+    written = documents.select("path", "document").mapInPandas(_write_each(root), "n long")
+    return written.agg({"n": "sum"}).first()[0] or 0
