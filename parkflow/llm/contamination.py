@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.llm.batches import cut, ragged
+from parkflow.llm.components import stored
 from parkflow.llm.words import runs
 
 Q = 12
@@ -220,8 +221,17 @@ class Passages:
         return np.stack([text, item, start, end, edits])[:, good], np.flatnonzero(good)
 
 
+def in_parts(benchmark: DataFrame, text: str = "text") -> list[DataFrame]:
+    """The benchmark, or if it is large, parts of it that fit on the driver one by one; equal texts stay together."""
+    size = benchmark.agg(F.sum(F.length(text))).first()[0] or 0
+    if size <= BLOCK_CHARACTERS:
+        return [benchmark]
+    parts = -(-2 * size // BLOCK_CHARACTERS)
+    return [benchmark.where(F.pmod(F.xxhash64(text), F.lit(parts)) == n) for n in range(parts)]
+
+
 def load_passages(benchmark: DataFrame, item_id: str = "item_id", text: str = "text") -> list[Passages]:
-    """Index a benchmark, which has to fit on the driver, in blocks of bounded size.
+    """Index a benchmark, or a part that fits on the driver, in blocks of bounded size.
 
     Null and blank texts are left out; equal texts are searched for once, under the smallest id.
     """
@@ -255,14 +265,32 @@ def passages_in(text: Column, blocks: list[Passages]) -> Column:
     return F.concat(empty, *(searcher(b)(text) for b in blocks))
 
 
+def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that hold no passage of the benchmark, as they are; null and empty texts hold none.
+
+    A large benchmark is searched for part by part, each time in the documents that are left.
+    """
+    parts = in_parts(benchmark)
+    for part in parts:
+        docs = docs.where(F.size(passages_in(F.col(text), load_passages(part))) == 0)
+        if len(parts) > 1:
+            docs = stored(docs, "without-passages")
+    return docs
+
+
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per occurrence of a benchmark passage in a document, with its place and edits.
 
     Places count characters. Documents without one have no row. Items with equal texts are all
     reported; a null item id is -1. Repeated documents and repeated items each count once per row.
+    A large benchmark takes several passes over the documents, one for each part of it.
     """
-    found = docs.select(F.col(doc_id).alias("doc_id"), passages_in(F.col(text), load_passages(benchmark)).alias("found"))
-    found = found.select("doc_id", F.inline("found")).withColumnRenamed("item_id", "first_id")
+    parts, tables = in_parts(benchmark), []
+    for part in parts:
+        found = docs.select(F.col(doc_id).alias("doc_id"), passages_in(F.col(text), load_passages(part)).alias("found"))
+        found = found.select("doc_id", F.inline("found")).withColumnRenamed("item_id", "first_id")
+        tables.append(stored(found, "passages") if len(parts) > 1 else found)
+    found = reduce(DataFrame.union, tables)
     own = F.coalesce(F.col("item_id").cast("long"), F.lit(-1))
     first = F.coalesce(F.min("item_id").over(Window.partitionBy("text")).cast("long"), F.lit(-1))
     items = benchmark.select("item_id", "text").distinct().select(own.alias("item_id"), first.alias("first_id"), "text").distinct()

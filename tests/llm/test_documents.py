@@ -163,3 +163,19 @@ def test_severity_on_held_out_texts(spark):
     assert not found[5000] and not found[5001]
     none = toxicity.fit_on_labels(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert not none.score(pa.array(["Grobian"])) >= toxicity.TOXIC_FROM
+
+
+def test_large_benchmark_is_searched_in_parts(spark, monkeypatch):
+    items = [(i, prose(200 + i % 9, 30)) for i in range(10)] + [(10, None), (11, "")]
+    rows = [(i, f"{prose(i, 5)} {items[i % 12][1]} {prose(i + 1, 5)}") for i in range(24)] + [(24, None), (25, ""), (26, prose(1, 50))]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        passages = sorted(map(tuple, contamination.contaminated_passages(docs, benchmark).collect()))
+        return passages, sorted(r.doc_id for r in contamination.without_passages(docs, benchmark).collect())
+
+    whole = found()
+    assert len(contamination.in_parts(benchmark)) == 1
+    monkeypatch.setattr(contamination, "BLOCK_CHARACTERS", 800)
+    assert len(contamination.in_parts(benchmark)) > 3 and found() == whole
+    assert whole[1] == [10, 11, 22, 23, 24, 25, 26] and {(0, 0), (0, 9), (9, 0), (9, 9)} <= {p[:2] for p in whole[0]}
