@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.llm.components import stored
-from parkflow.llm.contamination import load_passages, passages_in
+from parkflow.llm.contamination import without_passages
 from parkflow.llm.jobs import END_ID, SEQUENCE_TOKENS, vocabulary
 from parkflow.llm.near_duplicates import near_duplicates
 from parkflow.llm.packing import pack_documents
@@ -40,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return docs.where(F.size(passages_in(F.col("text"), load_passages(read_table(spark, sf_dir, "benchmark")))) == 0)
+    return without_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
