@@ -4,6 +4,7 @@ A snapshot is read by requesting ``skip`` = 0, 500, 1000, ... until a page is em
 fails. The number of pages is not known in advance, so input partition ``i`` of ``n``
 requests pages ``i, i + n, i + 2n, ...`` and stops at its own first empty or failed
 page; :func:`parkflow.operators.pages.trim_pages` then applies the poll-wide cut-off.
+With many snapshots at once, a task reads several such series of pages in turn.
 Each request is one landed page row ``(feed, poll_ts, skip, fetched_at, status, body,
 error)``, so raw pages can be kept before anything is parsed.
 
@@ -35,6 +36,10 @@ from parkflow.schemas import PAGE_SCHEMA
 from parkflow.session import ship_package
 
 FORMAT = "paged_feed"
+#: Up to so many series of pages, each has a task of its own. Starting a task takes longer than reading
+#: a few pages, so with more of them a task takes several, up to SERIES_PER_TASK.
+SINGLE_TASKS = 64
+SERIES_PER_TASK = 32
 
 
 def _now() -> _dt.datetime:
@@ -77,13 +82,25 @@ def _page_ends(body: str | None) -> bool:
     return not isinstance(value, list) or len(value) == 0
 
 
-class StridePartition(InputPartition):
+class Stride:
+    """Every ``stride``-th page of one snapshot from page ``first`` on."""
+
     def __init__(self, feed: str, endpoint: str, poll_ts, first: int, stride: int):
         self.feed, self.endpoint, self.poll_ts = feed, endpoint, poll_ts
         self.first, self.stride = first, stride
 
 
-def _read_stride(p: StridePartition, page_size: int, key: str | None, timeout: float):
+class StridesPartition(InputPartition):
+    def __init__(self, strides: list[Stride]):
+        self.strides = strides
+
+
+def _tasks(strides: list[Stride]) -> list[StridesPartition]:
+    size = min(SERIES_PER_TASK, -(-len(strides) // SINGLE_TASKS)) or 1
+    return [StridesPartition(strides[i:i + size]) for i in range(0, len(strides), size)]
+
+
+def _read_stride(p: Stride, page_size: int, key: str | None, timeout: float):
     index = p.first
     while True:
         skip = index * page_size
@@ -125,11 +142,12 @@ class FeedReader(DataSourceReader):
             recorded = (not e.startswith(("http://", "https://"))
                         and os.path.exists(os.path.join(folder, "poll_ts.txt")))
             poll_ts = _poll_time(folder, 0, 0) if recorded else self.poll_ts
-            parts += [StridePartition(f, e, poll_ts, i, self.s.stride) for i in range(self.s.stride)]
-        return parts
+            parts += [Stride(f, e, poll_ts, i, self.s.stride) for i in range(self.s.stride)]
+        return _tasks(parts)
 
     def read(self, partition):
-        yield from _read_stride(partition, self.s.page_size, self.s.key, self.s.timeout)
+        for stride in partition.strides:
+            yield from _read_stride(stride, self.s.page_size, self.s.key, self.s.timeout)
 
 
 class FeedStreamReader(DataSourceStreamReader):
@@ -162,19 +180,20 @@ class FeedStreamReader(DataSourceStreamReader):
         if self._live():
             # One snapshot per batch, however many intervals passed since the last one.
             poll_ts = _dt.datetime.fromtimestamp(end["poll"] * self.interval, tz=_dt.timezone.utc)
-            return [StridePartition(f, e, poll_ts, i, self.s.stride)
-                    for f, e in zip(self.s.feeds, self.s.endpoints) for i in range(self.s.stride)]
+            return _tasks([Stride(f, e, poll_ts, i, self.s.stride)
+                           for f, e in zip(self.s.feeds, self.s.endpoints) for i in range(self.s.stride)])
         parts = []
         for feed, endpoint in zip(self.s.feeds, self.s.endpoints):
             polls = self._polls(endpoint)
             for k in range(start.get(endpoint, 0), end.get(endpoint, 0)):
                 target = os.path.join(endpoint, polls[k])
                 poll_ts = _poll_time(target, k, self.interval)
-                parts += [StridePartition(feed, target, poll_ts, i, self.s.stride) for i in range(self.s.stride)]
-        return parts
+                parts += [Stride(feed, target, poll_ts, i, self.s.stride) for i in range(self.s.stride)]
+        return _tasks(parts)
 
     def read(self, partition):
-        yield from _read_stride(partition, self.s.page_size, self.s.key, self.s.timeout)
+        for stride in partition.strides:
+            yield from _read_stride(stride, self.s.page_size, self.s.key, self.s.timeout)
 
     def commit(self, end):
         pass

@@ -45,3 +45,11 @@ def test_poll_stream_reads_one_poll_per_folder(spark, scratch):
     landed = spark.read.parquet(f"{scratch}/out")
     got = sorted((r["fetched"]) for r in poll_counts(landed).collect())
     assert got == [1, 2]
+
+
+def test_many_polls_are_read_in_fewer_tasks(spark, scratch):
+    for i in range(40):
+        write_poll(f"{scratch}/p{i}", {0: page(2), 2: page(1), 4: page(0)})
+    pages = scan_feed(spark, [f"{scratch}/p{i}" for i in range(40)], [f"f{i}" for i in range(40)], page_size=2, partitions_per_endpoint=4)
+    assert pages.rdd.getNumPartitions() <= 64
+    assert sorted(r["fetched"] for r in poll_counts(pages).collect()) == [3] * 40
