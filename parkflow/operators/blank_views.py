@@ -21,6 +21,8 @@ from parkflow.operators.sites import SLOT_TEXT
 SPANS = (1, 3600, 86400, 8640000)
 #: Stands for no upper bound.
 ANY_COUNT = (1 << 63) - 1
+#: More than twice the number of any span.
+LEVEL = 1 << 42
 VIEW = ("request_id", "second", "low", "high", "requested_at")
 
 
@@ -62,15 +64,21 @@ def blank_views(history: DataFrame, requests: DataFrame, cap: int = 200) -> Data
               .where(suitable).groupBy(*asked).agg(F.min("arrived").alias("filled_at")))
     blank = materialize(views.join(filled, asked, "left").where("filled_at is null or filled_at > requested_at"), "blank-views")
 
-    in_time = suitable & (F.col("arrived") <= F.col("requested_at"))
+    # Views have few different bounds, so each span is summed up for them first: when it had its first suitable count.
+    bounds = blank.select("low", "high").distinct()
+    first = materialize(known.join(F.broadcast(bounds), suitable).groupBy("level", "span", "around", "low", "high")
+                        .agg(F.min("arrived").alias("arrived")), "first-arrivals")
+    in_time = F.col("arrived") <= F.col("requested_at")
     own = blank.select(*VIEW, spans(F.col("second"))).withColumnRenamed("span", "own")
-    newest = F.min(F.struct("level", (-F.col("span")).alias("back"))).alias("found")
-    found = own.join(known, ["level", "around"]).where(in_time & (F.col("span") < F.col("own"))).groupBy(*VIEW).agg(newest)
-    found = found.select(*VIEW, "found.level", (-F.col("found.back")).alias("span"))
+    # The lowest level, and there the newest span, in one number.
+    newest = F.min(F.col("level") * LEVEL - F.col("span")).alias("found")
+    found = own.join(first, ["level", "around", "low", "high"]).where(in_time & (F.col("span") < F.col("own"))).groupBy(*VIEW).agg(newest)
+    level = F.floor((F.col("found") + LEVEL // 2) / LEVEL)
+    found = found.select(*VIEW, level.alias("level"), (level * LEVEL - F.col("found")).alias("span"))
     for level in range(len(SPANS) - 1, 0, -1):
         found = materialize(found, "earlier-spans")
-        within = known.where(F.col("level") == level - 1).select("span", "around", "available", "arrived")
-        down = found.where(F.col("level") == level).withColumnRenamed("span", "around").drop("level").join(within, "around").where(in_time)
+        within = first.where(F.col("level") == level - 1).select("span", "around", "low", "high", "arrived")
+        down = found.where(F.col("level") == level).withColumnRenamed("span", "around").drop("level").join(within, ["around", "low", "high"]).where(in_time)
         down = down.groupBy(*VIEW).agg(F.max("span").alias("span")).select(*VIEW, F.lit(level - 1).alias("level"), "span")
         found = found.where(F.col("level") < level).unionByName(down)
     instead = found.select("request_id", iso_utc_text("span").alias("instead"))

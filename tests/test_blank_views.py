@@ -41,3 +41,14 @@ def test_equals_comparing_all_rows(spark):
     found = blank_views(spark.createDataFrame(rows, HISTORY), spark.createDataFrame(requests, REQUESTS)).selectExpr("*", "unix_seconds(filled_at) as s").collect()
     assert len(found) == len(expected) and {(r.request_id, r.slot, r.s, r.instead) for r in found} == expected
     assert len({e[3] for e in expected}) > 5
+
+
+def test_an_earlier_slot_is_found_across_any_span(spark):
+    from parkflow.operators.blank_views import blank_views
+    dts = ["1969-12-30T23:00:00Z", "2024-03-08T07:00:00Z", "2024-03-10T06:55:00Z", "2024-03-10T07:55:00Z"]
+    history = spark.createDataFrame([(dt, str(10 * (4 - i)), dt) for i, dt in enumerate(dts)], "dt string, availableLots string, file_path string")
+    history = history.selectExpr("*", "timestamp '2024-03-10 07:56:00Z' as file_mtime")
+    requests = spark.createDataFrame([(i, 1710057600000, 10 * i) for i in range(1, 6)], "request_id long, slot_ms long, min_available int")
+    requests = requests.selectExpr("*", "false as hide_large", "timestamp '2024-03-10 08:01:00Z' as requested_at")
+    found = {r["request_id"]: r["instead"] for r in blank_views(history, requests).collect()}
+    assert found == {1: dts[3], 2: dts[2], 3: dts[1], 4: dts[0], 5: None}
