@@ -3,12 +3,13 @@
 Comparing all car parks of a slot with each other would grow with the square of their number.
 Instead, the earth is laid out in square cells, and a car park is compared with those in its own
 cell and the eight around it. Whoever finds enough of them nearer than the edge of these
-cells is done; the others try again with cells of twice the width.
+cells is done; the others try again with cells of twice the width. The denser car parks lie, the
+finer are the cells at first, so that each is compared with a few others only.
 """
 
 from __future__ import annotations
 
-from math import radians
+from math import log, radians
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from parkflow.operators.common import materialize
 from parkflow.operators.sites import SLOT_TEXT
 
 EARTH_KM = 6371.0
-#: The finest cells are 360 degrees halved so many times: about a kilometre.
-FINEST = 15
+#: Cells of 360 degrees halved so many times are about a kilometre wide, and the finest ones a few metres.
+KILOMETRE, FINEST = 15, 23
 PLACE = ("slot", "id", "lot", "lat", "lon")
 
 
@@ -51,6 +52,13 @@ def with_cell(df: DataFrame, halvings: int) -> DataFrame:
                            "reach": reach if halvings else F.lit(float("inf"))})
 
 
+def first_halvings(room: DataFrame, k: int) -> int:
+    """How fine cells can be so that, around most places, a cell still holds about ``k`` others."""
+    cells = with_cell(room, KILOMETRE).groupBy("slot", "lot", "row", "column").agg(F.count("*").cast("double").alias("n"))
+    crowd = cells.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0] or 1.0
+    return min(FINEST, KILOMETRE + max(0, round(log(crowd / k, 4))))
+
+
 def nearby_alternatives(history: DataFrame, n: int = 20, k: int = 3) -> DataFrame:
     """For each place with fewer than ``n`` free spaces, the ``k`` nearest with at least ``n`` at the same time.
 
@@ -69,7 +77,7 @@ def nearby_alternatives(history: DataFrame, n: int = 20, k: int = 3) -> DataFram
                          F.col("count").alias("other_available"), "y", "x")
     by_distance = Window.partitionBy(*PLACE).orderBy("distance_km", "other_id", "other_lat", "other_lon")
     found, open_ones = None, materialize(open_ones, "nearly-full")
-    for halvings in range(FINEST, -1, -1):
+    for halvings in range(first_halvings(room, k), -1, -1):
         around = with_cell(open_ones, halvings)
         steps = F.array(*[F.lit(i) for i in (-1, 0, 1)])
         around = around.withColumn("row", F.explode(F.transform(steps, lambda s: F.col("row") + s)))
@@ -77,10 +85,12 @@ def nearby_alternatives(history: DataFrame, n: int = 20, k: int = 3) -> DataFram
         cells = with_cell(others, halvings).drop("reach").withColumnsRenamed({"y": "other_y", "x": "other_x"})
         met = around.join(cells, ["slot", "lot", "row", "column"]).where("id <> other_id")
         met = met.withColumn("distance_km", distance_km(F.col("y"), F.col("x"), F.col("other_y"), F.col("other_x")))
-        ranked = met.withColumns({"rank": F.row_number().over(by_distance), "met": F.count("*").over(Window.partitionBy(*PLACE))}).where(F.col("rank") <= k)
+        # The rank alone, so that Spark drops farther ones before it shuffles them.
+        ranked = met.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
         # The last one asked for must be within reach, or all there are must have been met.
-        last = F.max(F.when(F.col("rank") == k, F.col("distance_km"))).over(Window.partitionBy(*PLACE))
-        settled = ranked.withColumn("last", last).where("met = others or last <= reach")
+        every = Window.partitionBy(*PLACE)
+        last = F.max(F.when(F.col("rank") == k, F.col("distance_km"))).over(every)
+        settled = ranked.withColumns({"last": last, "met": F.max("rank").over(every)}).where("met = others or last <= reach")
         settled = materialize(settled.select(*PLACE, "rank", "other_id", "other_available", "distance_km"), "nearest")
         found = settled if found is None else found.unionByName(settled)
         open_ones = materialize(open_ones.join(settled.where("rank = 1").select(*PLACE), list(PLACE), "left_anti"), "nearly-full")

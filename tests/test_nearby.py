@@ -44,3 +44,9 @@ def test_equals_comparing_all_places(spark):
     got = {(r.id, r.lotType, r.lat, r.lon, r["rank"], r.other_id, r.other_available, round(r.distance_km, 6)) for r in found}
     assert len(found) == len(expected(rows, 20, 3)) and got == expected(rows, 20, 3)
     assert nearby_alternatives(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_cells_are_finer_where_places_lie_densely(spark):
+    from parkflow.operators.nearby import KILOMETRE, first_halvings
+    places = spark.range(1000).selectExpr("'s' as slot", "'=C' as lot", "0.02 + (id % 30) * 1e-6 as y", "1.8 + (id div 30) * 1e-6 as x")
+    assert first_halvings(places, 3) > first_halvings(places.where("rand(1) < 0.02"), 3) >= KILOMETRE
