@@ -113,3 +113,14 @@ def test_slot_totals(spark):
     got = {r["dt"]: tuple(r)[1:] for r in V.slot_totals(_history_for_requests(spark)).collect()}
     assert got == {"2024-01-01T17:00:00Z": (7, 6, 19 + 20 + 20 + 250 + 150 - 3, 1),
                    "2024-01-01T16:55:00Z": (1, 1, 30, 0)}
+
+
+def test_many_requests_for_one_view_are_matched_once(spark):
+    from parkflow.operators.views import serve_map_views
+    history = spark.createDataFrame([("2024-03-10T08:00:00Z", str(i), "P", str(i), "1", "2", None) for i in (10, 20, 30)],
+                                    "dt string, id string, development string, availableLots string, lat string, lon string, _dt string")
+    requests = spark.range(2500).selectExpr("id as request_id", "1710057600000L as slot_ms", "20 as min_available", "false as hide_large")
+    views = serve_map_views(history, requests)
+    plan = views._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join")
+    assert sorted((r["request_id"], r["id"]) for r in views.collect()) == [(i, k) for i in range(2500) for k in ("20", "30")]
