@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from parkflow.operators.history import expired_files, expired_files_by_slot, merge_history, retained_history
+from parkflow.sinks import history as sink
 from parkflow.sinks.history import write_history
 from parkflow.sources.history import read_history_table, scan_history
 
@@ -78,3 +79,34 @@ def test_parquet_history_round_trip(spark, scratch):
     write_history(spark.createDataFrame(rows, HISTORY_DDL), f"{scratch}/cars", fmt="parquet")
     back = sorted((tuple(r) for r in read_history_table(spark, f"{scratch}/cars", fmt="parquet").collect()), key=str)
     assert back == sorted(rows, key=str)
+
+
+def test_a_batch_makes_one_folder_for_each_slot(spark, scratch, monkeypatch):
+    """A long batch has many files in a slot; looking each one up by itself would hold up the ingest."""
+    storage, made = sink.storage, []
+
+    class Watched:
+        def __init__(self, filesystem):
+            self.filesystem = filesystem
+
+        def __getattr__(self, name):
+            return getattr(self.filesystem, name)
+
+        def mkdirs(self, path):
+            made.append(path.getName())
+            return self.filesystem.mkdirs(path)
+
+    def watched(spark, path):
+        filesystem, place = storage(spark, path)
+        return Watched(filesystem), place
+
+    monkeypatch.setattr(sink, "storage", watched)
+    rows = [("2024-01-01T16:00:00Z", str(i), "x", "1", "1.2", "103.6", key) for i in range(5) for key in ("20240102_0000", None)]
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 1)
+    try:
+        sink.write_history_batch(spark.createDataFrame(rows, HISTORY_DDL), f"{scratch}/cars", "one")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert sorted(made) == ["_dt=20240102_0000", "_dt=__HIVE_DEFAULT_PARTITION__"]
+    back = read_history_table(spark, f"{scratch}/cars")
+    assert back.count() == len(back.inputFiles()) == len(rows)
